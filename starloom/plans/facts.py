@@ -122,11 +122,19 @@ def update_order_lines(fact: DataFrame, candidates: DataFrame, detect: str = "he
     """
     updated = ["quantity", "unit_price", "last_edited_when"]
     if detect == "header":
-        stored = fact.select("order_id", "order_line_id", F.col("last_edited_when").alias("_stored_edit"))
+        # Decided per stored row: the row's own stored edit date is compared.
+        stored = fact.select(
+            "sk_order_line", "order_id", "order_line_id", F.col("last_edited_when").alias("_stored_edit")
+        )
         edited = candidates.join(stored, ["order_id", "order_line_id"]).where(
             F.col("header_edit_key") != F.col("_stored_edit")
         )
-        return update_matched(fact, _line_changes(edited.drop("_stored_edit")), ["order_id", "order_line_id"], updated)
+        changes = pick_one_per_key(
+            edited.select("sk_order_line", "last_edited_when", "quantity", "unit_price"),
+            ["sk_order_line"],
+            ["last_edited_when", "quantity", "unit_price"],
+        )
+        return update_matched(fact, changes, ["sk_order_line"], updated)
     if detect == "values":
         differs: Column = ~(
             F.col("_new_quantity").eqNullSafe(F.col("quantity"))
