@@ -65,10 +65,12 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
     when it matches the combined format and its time parses; fields of an
     invalid line are NULL.
     """
-    fields = log_fields(F.col("line"))
-    parts = {name: fields.getItem(i) for i, name in enumerate(LOG_FIELDS)}
-    with_parts = lines.select(
-        "file_name", "line_no", "line", *[parts[n].alias(f"_{n}") for n in LOG_FIELDS]
+    # The field array is computed once in its own projection; the items are
+    # then read from that column, so the regex runs once per line.
+    split = lines.select("file_name", "line_no", "line", log_fields(F.col("line")).alias("_fields"))
+    with_parts = split.select(
+        "file_name", "line_no", "line",
+        *[F.col("_fields").getItem(i).alias(f"_{n}") for i, n in enumerate(LOG_FIELDS)],
     )
     received = log_time_utc(F.col("_time_text"), F.col("_zone"))
     out = with_parts.select(
@@ -89,9 +91,26 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
     return out.withColumn("valid", F.col("received_at").isNotNull())
 
 
+def rows_where(classified: DataFrame, flag: Column, columns: list[str]) -> DataFrame:
+    """Keep the rows of :func:`classify_log_lines` where ``flag`` holds.
+
+    A plain filter on ``valid`` would be pushed below the parsing projection
+    with the parse expression substituted in, running the regex a second
+    time per line.  Packing valid rows into a one-element array and
+    exploding it keeps the filter above the parse: it only tests the
+    generated column.
+    """
+    packed = F.when(flag, F.array(F.struct(*[F.col(c) for c in columns])))
+    return (
+        classified.select(F.explode_outer(packed).alias("_hit"))
+        .where(F.col("_hit").isNotNull())
+        .select([F.col(f"_hit.{c}").alias(c) for c in columns])
+    )
+
+
 def parse_access_log(lines: DataFrame) -> DataFrame:
     """The nine fields of each valid line, with typed status, bytes and UTC time."""
-    return classify_log_lines(lines).where("valid").select(PARSED_LOG_COLUMNS)
+    return rows_where(classify_log_lines(lines), F.col("valid"), PARSED_LOG_COLUMNS)
 
 
 def stage_weblogs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,10 +119,12 @@ def stage_weblogs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Identical lines are separate hits and all stay.  The quarantine keeps
     file name, line number and the raw line.
     """
-    classified = classify_log_lines(lines)
-    staged = classified.where("valid").select(STAGED_HIT_COLUMNS)
-    rejected = classified.where(~F.col("valid")).select(
-        "file_name", "line_no", "line", F.lit("malformed line").alias("reject_reason")
+    classified = classify_log_lines(lines).withColumnRenamed("host", "remote_host")
+    staged = rows_where(classified, F.col("valid"), STAGED_HIT_COLUMNS)
+    rejected = rows_where(
+        classified.withColumn("reject_reason", F.lit("malformed line")),
+        ~F.col("valid"),
+        ["file_name", "line_no", "line", "reject_reason"],
     )
     return staged, rejected
 
