@@ -14,6 +14,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # MIN/MAX/COUNT over Parquet answered from file footers (e.g. the
+    # current maximum surrogate key) instead of a scan.
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 

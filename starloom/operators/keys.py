@@ -1,32 +1,36 @@
 """Surrogate keys and insert-if-absent loads.
 
 Parquet tables have no identity columns, so keys are assigned here.  A new
-batch is first checkpointed to the shared checkpoint folder: its partitions
-and row order are then fixed, so recomputing a lost partition gives every
-row the same key.  A key is the previous maximum plus the number of new rows
+batch is first written to the shared checkpoint folder: its partitions and
+row order are then fixed, so recomputing a lost partition gives every row
+the same key.  A key is the previous maximum plus the number of new rows
 in earlier partitions plus the row's place in its own partition.  Only one
-row per partition is aggregated to find the offsets, so no data passes
-through a single task or the driver.
+count per partition reaches the driver, so no data passes through a single
+task or the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.config import checkpoint_root
+from starloom.config import scratch_path
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
-    This cuts the lineage; executors lost later recompute from the
-    checkpoint, not from the sources.
+    This cuts the lineage: executors lost later re-read the written files
+    instead of recomputing from the sources.  The plan runs once (an eager
+    ``checkpoint`` would run it twice unless cached), and later scans of the
+    copy get column pruning and filter pushdown.  The copy's partitions and
+    row order are fixed by its files.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def max_key(table: DataFrame, key: str) -> int:
@@ -38,42 +42,51 @@ def max_key(table: DataFrame, key: str) -> int:
 def assign_surrogate_keys(new_rows: DataFrame, key: str, start_after: int = 0) -> DataFrame:
     """Give ``new_rows`` distinct keys ``start_after + 1 .. start_after + n``.
 
-    The key column is placed first.  Keys of rows already stored are never
-    touched; callers pass their current maximum as ``start_after``.
+    The batch is written once; a second pass counts its rows per partition
+    (one number per partition reaches the driver) and the key becomes
+    ``start_after`` + rows in earlier partitions + place in the partition,
+    computed by a plain expression over the written copy.  The key column
+    is placed first.  Keys of stored rows are never touched; callers pass
+    their current maximum as ``start_after``.
     """
-    fixed = materialize(new_rows)
-    pid = F.spark_partition_id()
-    positioned = fixed.select(
-        pid.alias("_pid"),
-        (F.monotonically_increasing_id() - (pid.cast("long") * F.lit(1 << _POS_BITS))).alias("_pos"),
-        *[F.col(c) for c in fixed.columns],
+    fixed = materialize(new_rows, "keys")
+    counts = dict(
+        fixed.groupBy(F.spark_partition_id().alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    counts = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a global window over it is bounded by the
-    # partition count, and so is the broadcast of the offsets.
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    keyed = positioned.join(F.broadcast(offsets), "_pid")
-    return keyed.select(
-        (F.lit(start_after) + F.col("_off") + F.col("_pos") + 1).cast("long").alias(key),
+    offsets, running = [], 0
+    for pid in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(pid, 0)
+    pid = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - pid.cast("long") * F.lit(1 << _POS_BITS)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid + 1) if offsets else F.lit(0)
+    return fixed.select(
+        (F.lit(start_after).cast("long") + offset + position + 1).alias(key),
         *[F.col(c) for c in fixed.columns],
     )
 
 
 def insert_if_absent(
-    target: DataFrame,
+    target: DataFrame | None,
     source: DataFrame,
     key_exprs: dict[str, Column],
     surrogate_key: str,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Add source rows whose natural key is absent from ``target``.
 
     ``key_exprs`` maps a name to an expression over the table columns that
     forms the natural key (for example a text key of a name).  Only the
     target is checked, so repeated source rows each load.  Keys compare
-    NULL-safe, so a rerun on the same source adds nothing.  Returns the new
-    table: stored rows unchanged, then new rows with fresh surrogate keys.
+    NULL-safe, so a rerun on the same source adds nothing.  ``target=None``
+    is an empty table (a first load); ``columns`` then gives the table's
+    column order.  Returns the new table: stored rows unchanged, then new
+    rows with fresh surrogate keys.
     """
+    if target is None:
+        cols = columns or [surrogate_key] + [c for c in source.columns if c != surrogate_key]
+        keyed = assign_surrogate_keys(source.select([c for c in cols if c != surrogate_key]), surrogate_key, 0)
+        return keyed.select(cols)
     names = list(key_exprs)
     stored_keys = target.select([e.alias(n) for n, e in key_exprs.items()]).distinct()
     candidates = source.select("*", *[e.alias(f"_k_{n}") for n, e in key_exprs.items()])

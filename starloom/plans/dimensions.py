@@ -1,7 +1,7 @@
 """Dimension loads: calendar, companies, customers, products and leads.
 
 Each load is a pure function ``(current dimension, sources) -> next
-dimension``.  Stored rows and their surrogate keys never change; only rows
+dimension``; ``None`` stands for an empty dimension (a first load).  Stored rows and their surrogate keys never change; only rows
 with an unseen natural key are added (insert-if-absent), so a rerun on the
 same sources adds nothing.  Dimensions that grow with the data are joined
 without broadcast hints; adaptive execution broadcasts them at run time
@@ -23,8 +23,9 @@ from starloom.operators.maintenance import update_matched
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """An empty warehouse table with its schema."""
-    return spark.createDataFrame([], schemas.WAREHOUSE[name])
+    """An empty warehouse table with its schema (planned on the JVM, no Python rows)."""
+    schema = schemas.WAREHOUSE[name]
+    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def build_dim_date(spark: SparkSession, start: str = "2010-01-01", years: int = 30) -> DataFrame:
@@ -61,13 +62,13 @@ def build_dim_date(spark: SparkSession, start: str = "2010-01-01", years: int =
     )
 
 
-def load_dim_companies(dim: DataFrame, companies: DataFrame) -> DataFrame:
+def load_dim_companies(dim: DataFrame | None, companies: DataFrame) -> DataFrame:
     """Add companies whose tax id is not yet in the dimension, as given."""
     source = companies.select("cuit", "company_name", "company_type")
-    return insert_if_absent(dim, source, {"cuit": F.col("cuit")}, "sk_company")
+    return insert_if_absent(dim, source, {"cuit": F.col("cuit")}, "sk_company", schemas.DIM_COMPANIES.fieldNames())
 
 
-def load_dim_customer(dim: DataFrame, customers: DataFrame, dim_companies: DataFrame) -> DataFrame:
+def load_dim_customer(dim: DataFrame | None, customers: DataFrame, dim_companies: DataFrame) -> DataFrame:
     """Resolve each customer's company, parse the birth date, add unseen people.
 
     A person is identified by name and document text keys and birth date,
@@ -90,10 +91,10 @@ def load_dim_customer(dim: DataFrame, customers: DataFrame, dim_companies: DataF
         "birth": F.col("birth_date"),
         "document": text_key("document"),
     }
-    return insert_if_absent(dim, resolved, key, "sk_customer")
+    return insert_if_absent(dim, resolved, key, "sk_customer", schemas.DIM_CUSTOMER.fieldNames())
 
 
-def load_dim_products(dim: DataFrame, products: DataFrame, dim_companies: DataFrame) -> DataFrame:
+def load_dim_products(dim: DataFrame | None, products: DataFrame, dim_companies: DataFrame) -> DataFrame:
     """Resolve each product's supplier and add unseen product-supplier pairs.
 
     Validity dates become yyyyMMdd keys (``31/12/9999`` -> 99991231).  A
@@ -110,7 +111,7 @@ def load_dim_products(dim: DataFrame, products: DataFrame, dim_companies: DataFr
         date_key(parse_day_first("valid_to")).alias("valid_to"),
     )
     key = {"product_id": F.col("product_id"), "supplier_cuit": F.col("supplier_cuit")}
-    return insert_if_absent(dim, resolved, key, "sk_product")
+    return insert_if_absent(dim, resolved, key, "sk_product", schemas.DIM_PRODUCTS.fieldNames())
 
 
 def _person_key(df: DataFrame) -> list:
@@ -121,7 +122,7 @@ def _person_key(df: DataFrame) -> list:
     ]
 
 
-def insert_leads(dim: DataFrame, staged: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def insert_leads(dim: DataFrame | None, staged: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Add staged leads whose person key is new, flagged if already customers.
 
     A lead matches a customer on name and document text keys and birth date
@@ -140,7 +141,9 @@ def insert_leads(dim: DataFrame, staged: DataFrame, dim_customer: DataFrame) ->
         "document": text_key("document"),
         "birth": F.col("birth_date"),
     }
-    return insert_if_absent(dim, matched, key, "sk_prospective_customer")
+    return insert_if_absent(
+        dim, matched, key, "sk_prospective_customer", schemas.DIM_MARKETINGLEAD.fieldNames()
+    )
 
 
 def convert_leads(dim: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -162,6 +165,6 @@ def convert_leads(dim: DataFrame, dim_customer: DataFrame) -> DataFrame:
     return update_matched(dim, matches, ["sk_prospective_customer"], ["sk_customer", "converted_user"])
 
 
-def load_dim_marketinglead(dim: DataFrame, staged: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def load_dim_marketinglead(dim: DataFrame | None, staged: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Insert unseen leads, then convert earlier leads who became customers."""
     return convert_leads(insert_leads(dim, staged, dim_customer), dim_customer)

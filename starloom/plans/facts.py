@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.schemas import FACT_ORDERS, FACT_WEBVISITS
 from starloom.functions.dates import date_key, latest_edit, parse_day_first, shift_years
 from starloom.functions.text import text_key
 from starloom.functions.weblog import device_of
@@ -96,10 +97,12 @@ def order_line_candidates(
     )
 
 
-def insert_order_lines(fact: DataFrame, candidates: DataFrame) -> DataFrame:
+def insert_order_lines(fact: DataFrame | None, candidates: DataFrame) -> DataFrame:
     """Add candidate lines whose (order_id, order_line_id) is not stored."""
     key = {"order_id": F.col("order_id"), "order_line_id": F.col("order_line_id")}
-    return insert_if_absent(fact, candidates.select(FACT_ORDER_VALUE_COLUMNS), key, "sk_order_line")
+    return insert_if_absent(
+        fact, candidates.select(FACT_ORDER_VALUE_COLUMNS), key, "sk_order_line", FACT_ORDERS.fieldNames()
+    )
 
 
 def _line_changes(candidates: DataFrame) -> DataFrame:
@@ -146,7 +149,7 @@ def update_order_lines(fact: DataFrame, candidates: DataFrame, detect: str = "he
 
 
 def load_fact_orders(
-    fact: DataFrame,
+    fact: DataFrame | None,
     headers: DataFrame,
     lines: DataFrame,
     dim_products: DataFrame,
@@ -155,7 +158,10 @@ def load_fact_orders(
     pick: str = "all",
     year_shift: int = 5,
 ) -> DataFrame:
-    """One incremental run over one extract: insert, soft delete, update."""
+    """One incremental run over one extract: insert, soft delete, update.
+
+    ``fact=None`` is an empty fact (the first run).
+    """
     candidates = order_line_candidates(headers, lines, dim_products, customer_lookup(dim_customer, pick), year_shift)
     inserted = insert_order_lines(fact, candidates)
     deactivated = soft_delete(inserted, headers, "order_id", "order_status", INACTIVE)
@@ -223,26 +229,33 @@ def visit_rows(counts: DataFrame, dim_customer: DataFrame) -> DataFrame:
     )
 
 
-def load_fact_webvisits(fact: DataFrame, staged_hits: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def load_fact_webvisits(fact: DataFrame | None, staged_hits: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Add visit rows for (customer, day) pairs not yet stored; drop late hits.
 
     ``staged_hits`` holds every hit staged so far.  Pairs already in the
     fact keep their counts; hits arriving later for them are dropped.
+    ``fact=None`` is an empty fact.
     """
     rows = visit_rows(daily_visit_counts(staged_hits, "drop"), dim_customer)
+    columns = FACT_WEBVISITS.fieldNames()
+    if fact is None:
+        return assign_surrogate_keys(rows, "sk_webvisit", 0).select(columns)
     stored = fact.select("sk_customer", "visit_date").distinct()
     new_rows = rows.join(stored, ["sk_customer", "visit_date"], "left_anti")
     keyed = assign_surrogate_keys(new_rows, "sk_webvisit", max_key(fact, "sk_webvisit"))
-    return fact.unionByName(keyed.select(fact.columns))
+    return fact.unionByName(keyed.select(columns))
 
 
-def recount_fact_webvisits(fact: DataFrame, staged_hits: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def recount_fact_webvisits(fact: DataFrame | None, staged_hits: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Recompute every visit count from the full hit history.
 
     Stored rows keep their surrogate keys and take the new counts; new
     groups get new keys.  Stored rows with no hit left keep their values.
+    ``fact=None`` is an empty fact.
     """
     rows = visit_rows(daily_visit_counts(staged_hits, "recount"), dim_customer)
+    if fact is None:
+        return assign_surrogate_keys(rows, "sk_webvisit", 0).select(FACT_WEBVISITS.fieldNames())
     group = ["sk_customer", "remote_host", "user_agent", "visit_date"]
     cond = None
     for c in group:

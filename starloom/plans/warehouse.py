@@ -61,7 +61,7 @@ class WarehouseBuild:
     @cached_property
     def classified_leads(self) -> DataFrame:
         """Every lead row, cleaned, with its reject reason (NULL when accepted)."""
-        return materialize(classify_leads(self.source("marketing_leads")))
+        return classify_leads(self.source("marketing_leads"))
 
     @cached_property
     def staged_leads(self) -> DataFrame:
@@ -91,25 +91,19 @@ class WarehouseBuild:
 
     @cached_property
     def dim_companies(self) -> DataFrame:
-        return materialize(dims.load_dim_companies(self.empty("dim_companies"), self.source("companies")))
+        return dims.load_dim_companies(None, self.source("companies"))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return materialize(
-            dims.load_dim_customer(self.empty("dim_customer"), self.source("customers"), self.dim_companies)
-        )
+        return dims.load_dim_customer(None, self.source("customers"), self.dim_companies)
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return materialize(
-            dims.load_dim_products(self.empty("dim_products"), self.source("products"), self.dim_companies)
-        )
+        return dims.load_dim_products(None, self.source("products"), self.dim_companies)
 
     @cached_property
     def dim_marketinglead(self) -> DataFrame:
-        return materialize(
-            dims.load_dim_marketinglead(self.empty("dim_marketinglead"), self.staged_leads, self.dim_customer)
-        )
+        return dims.load_dim_marketinglead(None, self.staged_leads, self.dim_customer)
 
     # -------------------------------------------------------------- facts
 
@@ -124,7 +118,7 @@ class WarehouseBuild:
         cache_key = (tuple(runs), o)
         if cache_key in self._fact_orders:
             return self._fact_orders[cache_key]
-        fact = self.empty("fact_orders")
+        fact = None
         headers, lines = self.source("order_headers"), self.source("order_lines")
         for day in runs:
             fact = materialize(
@@ -154,16 +148,12 @@ class WarehouseBuild:
     @cached_property
     def fact_webvisits(self) -> DataFrame:
         """Visit fact of per-file loads that drop late hits of loaded customer-days."""
-        return materialize(
-            facts.load_fact_webvisits(self.empty("fact_webvisits"), self.staged_hits, self.dim_customer)
-        )
+        return facts.load_fact_webvisits(None, self.staged_hits, self.dim_customer)
 
     @cached_property
     def fact_webvisits_recount(self) -> DataFrame:
         """Visit fact recounted from the full hit history."""
-        return materialize(
-            facts.recount_fact_webvisits(self.empty("fact_webvisits"), self.staged_hits, self.dim_customer)
-        )
+        return facts.recount_fact_webvisits(None, self.staged_hits, self.dim_customer)
 
 
 _BUILDS: dict[tuple, WarehouseBuild] = {}
