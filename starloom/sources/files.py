@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,16 +71,21 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_with_positions(text_df: DataFrame) -> DataFrame:
-    """Attach log file name, path, split start and scan position to a text scan.
+def log_file_name(path: Column) -> Column:
+    """The log file a path belongs to.
 
-    A folder written by :func:`write_log_lines` is partitioned by
-    ``file_name``; otherwise the file's own name is the log file name.
+    A folder written by :func:`write_log_lines` holds each log file as part
+    files below ``file_name=<name>/``; otherwise the file's own name is the
+    log file name.
     """
-    base_name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
-    name = F.col("file_name") if "file_name" in text_df.columns else base_name
+    partitioned = F.regexp_extract(path, r"file_name=([^/]+)/[^/]+$", 1)
+    return F.when(partitioned != "", partitioned).otherwise(F.regexp_extract(path, r"([^/]+)$", 1))
+
+
+def scan_with_positions(text_df: DataFrame) -> DataFrame:
+    """Attach log file name, path, split start and scan position to a text scan."""
     return text_df.select(
-        name.alias("file_name"),
+        log_file_name(F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("pos"),
