@@ -14,8 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.config import apply_session_defaults
-from starloom.operators.keys import assign_surrogate_keys
+import uuid
+
+from starloom.config import apply_session_defaults, checkpoint_root
+from starloom.operators.keys import assign_surrogate_keys, materialize
+from starloom.plans import refresh
+from starloom.plans.setup import Namespaces, days_outside_calendar, setup_warehouse
 from starloom.plans import audits, reports, traffic
 from starloom.plans import dimensions as dims
 from starloom.plans import facts
@@ -58,9 +62,43 @@ def render_access_log(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------- dimensions
 
 
+def _warehouse_root(spark: SparkSession) -> str:
+    """Folder of the catalog warehouse, below the shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/starloom-warehouse"
+
+
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The default calendar, 2010-01-01 to 2039-12-31."""
-    return _w(spark, source_dir).dim_date
+    """Set up the warehouse and return the default calendar (2010-01-01 to 2039-12-31).
+
+    Creates the namespaces and empty tables where absent, writes the
+    calendar, records order and log days the calendar misses in the
+    ``calendar_gaps`` table and registers the report views.  Safe to repeat.
+    """
+    w = _w(spark, source_dir)
+    ns = Namespaces()
+    setup_warehouse(spark, _warehouse_root(spark), w.dim_date, ns)
+    gaps = days_outside_calendar(w.dim_date, w.source("order_headers"), w.staged_hits)
+    gaps.write.mode("overwrite").saveAsTable(f"{ns.warehouse}.calendar_gaps")
+    return spark.table(f"{ns.warehouse}.dim_date")
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily refreshes, one per order extract in date order, into the catalog warehouse.
+
+    Returns the last run's per-table rows, violations and publish flag.
+    """
+    w = _w(spark, source_dir)
+    root = f"{_warehouse_root(spark)}-{uuid.uuid4().hex}"
+    ns = Namespaces(
+        source=f"starloom_source_{root[-8:]}", staging=f"starloom_staging_{root[-8:]}",
+        warehouse=f"starloom_dw_{root[-8:]}",
+    )
+    setup_warehouse(spark, root, w.dim_date, ns)
+    summary = None
+    for day in w.extract_dates():
+        summary = refresh.refresh_warehouse(spark, source_dir, root, extract_date=day, ns=ns)
+        summary = materialize(summary, "refresh_summary")
+    return summary
 
 
 def load_dim_companies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -362,6 +400,30 @@ def multi_supplier_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.multi_supplier_products(read_source_table(spark, source_dir, "products"))
 
 
+def cascade_rekey_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order facts after merging each customer's dimension rows into its latest.
+
+    A renamed customer has several dimension rows; every fact row of the
+    older rows is carried over to the highest key of the same customer id,
+    as a cascading key update does.
+    """
+    from starloom.operators.maintenance import cascade_rekey
+
+    w = _w(spark, source_dir)
+    latest = w.dim_customer.groupBy("customer_id").agg(F.max("sk_customer").alias("new_key"))
+    mapping = w.dim_customer.join(latest, "customer_id").where(F.col("sk_customer") != F.col("new_key")).select(
+        "sk_customer", "new_key"
+    )
+    return cascade_rekey(w.fact_orders, mapping, "sk_customer", "new_key")
+
+
+def lead_conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversion scores of unconverted leads from a model fitted on all leads."""
+    from starloom.plans.propensity import lead_conversion_propensity as fit_and_score
+
+    return fit_and_score(_w(spark, source_dir).dim_marketinglead)
+
+
 def warehouse_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key, NULL, width and reference violations of the loaded warehouse."""
     w = _w(spark, source_dir)
@@ -372,5 +434,6 @@ def warehouse_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "F", "annotations", "apply_session_defaults", "assign_surrogate_keys",
     "audits", "dims", "facts", "reports", "traffic", "OrderLoadOptions", "warehouse", "read_source_table",
-    "read_sources", "DEFAULT_AS_OF",
+    "read_sources", "DEFAULT_AS_OF", "uuid", "checkpoint_root", "materialize", "refresh", "Namespaces",
+    "days_outside_calendar", "setup_warehouse",
 }]
