@@ -130,8 +130,19 @@ def monthly_sales_history(fact_orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_orders_by_month(fact_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Monthly revenue with a HyperLogLog++ estimate of distinct orders."""
+def approx_distinct(column: str, lg_config_k: int = 14) -> Column:
+    """Estimated distinct count from a DataSketches HLL sketch.
+
+    The sketch keeps exact coupons while a group is small and switches to
+    HLL registers (about 0.8% relative error at ``lg_config_k=14``) as it
+    grows; sketches are mergeable, so partial aggregation is bounded per
+    group.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_config_k)).cast("double")
+
+
+def approx_distinct_orders_by_month(fact_orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Monthly revenue with an HLL-sketch estimate of distinct orders."""
     month = fact_orders.select(
         (F.col("order_date") / 10000).cast("int").alias("order_year"),
         ((F.col("order_date") / 100) % 100).cast("int").alias("order_month"),
@@ -139,7 +150,7 @@ def approx_distinct_orders_by_month(fact_orders: DataFrame, rsd: float = 0.01) -
     )
     return month.groupBy("order_year", "order_month").agg(
         revenue().alias("sales_value"),
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("no_orders"),
+        approx_distinct("order_id", lg_config_k).alias("no_orders"),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import text_key
 from starloom.functions.weblog import device_of
 from starloom.plans.facts import utc_day
+from starloom.plans.reports import approx_distinct
 
 
 def hits_by_status_class(parsed: DataFrame, http_status: DataFrame) -> DataFrame:
@@ -123,12 +124,12 @@ def log_file_audit(classified: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_unique_hosts(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Hits and HyperLogLog++ estimates of distinct hosts and users per UTC day."""
+def approx_daily_unique_hosts(parsed: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Hits and HLL-sketch estimates of distinct hosts and users per UTC day."""
     return parsed.groupBy(utc_day("received_at").alias("visit_day")).agg(
         F.count(F.lit(1)).alias("hits"),
-        F.approx_count_distinct("host", rsd).cast("double").alias("unique_hosts"),
-        F.approx_count_distinct("remote_user", rsd).cast("double").alias("unique_users"),
+        approx_distinct("host", lg_config_k).alias("unique_hosts"),
+        approx_distinct("remote_user", lg_config_k).alias("unique_users"),
     )
 
 
