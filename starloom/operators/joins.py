@@ -1,0 +1,23 @@
+"""Joins whose small side is broadcast only after its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.operators.keys import materialize
+
+# Largest side (in rows) ever hinted for broadcast.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, name: str = "small_side") -> DataFrame:
+    """Write ``df`` once and hint a broadcast only if it has at most ``max_rows`` rows.
+
+    The row count of the written copy comes from Parquet footers, so the
+    check costs no scan.  Above the bound the plain copy is returned and
+    Spark shuffles as usual (adaptive execution may still broadcast it).
+    """
+    fixed = materialize(df, name)
+    rows = fixed.agg(F.count(F.lit(1))).first()[0]
+    return F.broadcast(fixed) if rows <= max_rows else fixed

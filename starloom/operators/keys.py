@@ -88,7 +88,8 @@ def insert_if_absent(
         keyed = assign_surrogate_keys(source.select([c for c in cols if c != surrogate_key]), surrogate_key, 0)
         return keyed.select(cols)
     names = list(key_exprs)
-    stored_keys = target.select([e.alias(n) for n, e in key_exprs.items()]).distinct()
+    # No distinct: an anti-join needs none, and it would cost a shuffle of the target.
+    stored_keys = target.select([e.alias(n) for n, e in key_exprs.items()])
     candidates = source.select("*", *[e.alias(f"_k_{n}") for n, e in key_exprs.items()])
     cond = None
     for n in names:

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import broadcast_if_small
+
 
 def pick_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one row per key: the greatest by ``order`` (NULLs lowest).
@@ -31,6 +33,7 @@ def update_matched(
     keys: Sequence[str],
     set_columns: Sequence[str],
     when: Column | None = None,
+    check_size: bool = False,
 ) -> DataFrame:
     """Overwrite ``set_columns`` of target rows that have a change row.
 
@@ -38,8 +41,12 @@ def update_matched(
     :func:`pick_one_per_key`).  ``when`` is an optional condition over the
     joined row, referring to new values as ``_new_<col>`` and stored values
     by their plain names.  Rows without a change, or failing ``when``, keep
-    their values.
+    their values.  With ``check_size`` the change rows are written first
+    and broadcast when their checked size allows, so a large target is
+    not shuffled for a small set of changes.
     """
+    if check_size:
+        changes = broadcast_if_small(changes, name="changes")
     renamed = changes.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in changes.columns if c not in keys])
     joined = target.join(renamed.withColumn("_matched", F.lit(True)), list(keys), "left")
     apply = F.col("_matched").isNotNull() & (when if when is not None else F.lit(True))
@@ -55,12 +62,22 @@ def soft_delete(
     fact: DataFrame, source_keys: DataFrame, key: str, status_col: str = "order_status",
     inactive: str = "Inactive",
 ) -> DataFrame:
-    """Mark fact rows whose key vanished from the source as inactive, for good."""
-    present = source_keys.select(key).distinct().withColumn("_present", F.lit(True))
-    joined = fact.join(present, key, "left")
+    """Mark fact rows whose key vanished from the source as inactive, for good.
+
+    The vanished keys are found from the distinct keys of both sides first
+    (aggregated before the shuffle); only that set, usually small, then
+    meets the fact rows, broadcast when its checked size allows, so the
+    whole fact is not shuffled.
+    """
+    vanished = (
+        fact.select(key).distinct()
+        .join(source_keys.select(key), key, "left_anti")
+        .withColumn("_vanished", F.lit(True))
+    )
+    joined = fact.join(broadcast_if_small(vanished, name="vanished_keys"), key, "left")
     return joined.select(
         [
-            F.when(F.col("_present").isNull(), F.lit(inactive)).otherwise(F.col(status_col)).alias(status_col)
+            F.when(F.col("_vanished").isNotNull(), F.lit(inactive)).otherwise(F.col(status_col)).alias(status_col)
             if c == status_col
             else F.col(c)
             for c in fact.columns

@@ -137,14 +137,16 @@ def update_order_lines(fact: DataFrame, candidates: DataFrame, detect: str = "he
             ["sk_order_line"],
             ["last_edited_when", "quantity", "unit_price"],
         )
-        return update_matched(fact, changes, ["sk_order_line"], updated)
+        return update_matched(fact, changes, ["sk_order_line"], updated, check_size=True)
     if detect == "values":
         differs: Column = ~(
             F.col("_new_quantity").eqNullSafe(F.col("quantity"))
             & F.col("_new_unit_price").eqNullSafe(F.col("unit_price"))
             & F.col("_new_last_edited_when").eqNullSafe(F.col("last_edited_when"))
         )
-        return update_matched(fact, _line_changes(candidates), ["order_id", "order_line_id"], updated, differs)
+        return update_matched(
+            fact, _line_changes(candidates), ["order_id", "order_line_id"], updated, differs, check_size=True
+        )
     raise ValueError(f"detect must be 'header' or 'values', not {detect!r}")
 
 
