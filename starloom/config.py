@@ -54,3 +54,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def spread_over_cores(df):
+    """Round-robin a small input over all cores before CPU-heavy parsing.
+
+    A large input already scans as many splits and is returned unchanged;
+    only an input with fewer splits than the cluster's default parallelism
+    (a small file) is repartitioned, which costs a shuffle of little data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -45,22 +45,32 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 _SEP = "\u0000"
 
 
-def log_fields(line: Column | str) -> Column:
-    """Split a line into the ten pattern groups as an array, NULL when invalid.
+def rewrite_line(line: Column | str) -> Column:
+    """One regex pass: a matching line becomes its groups joined by NUL.
 
-    One regex pass rewrites a matching line into its groups joined by NUL,
-    and ``split`` cuts them apart.  A line that already holds a NUL falls
-    back to one ``regexp_extract`` per group.
+    NULL for a line that already holds a NUL (see :func:`log_fields`).
     """
     line = F.col(line) if isinstance(line, str) else line
     replacement = _SEP.join(f"${i}" for i in range(1, len(LOG_FIELDS) + 1))
-    rewritten = F.regexp_replace(line, LOG_PATTERN, replacement)
-    fast = F.when(F.instr(rewritten, _SEP) > 0, F.split(rewritten, _SEP, -1))
+    return F.when(F.instr(line, _SEP) == 0, F.regexp_replace(line, LOG_PATTERN, replacement))
+
+
+def log_fields(line: Column | str, rewritten: Column | None = None) -> Column:
+    """The ten pattern groups of a line as an array, NULL when it does not match.
+
+    ``rewritten`` is :func:`rewrite_line` of the line, best computed in an
+    earlier projection so the regex runs once; a line holding a NUL falls
+    back to one ``regexp_extract`` per group.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    rewritten = rewrite_line(line) if rewritten is None else rewritten
     slow = F.when(
         line.rlike(LOG_PATTERN),
         F.array(*[F.regexp_extract(line, LOG_PATTERN, i) for i in range(1, len(LOG_FIELDS) + 1)]),
     )
-    return F.when(F.instr(line, _SEP) == 0, fast).otherwise(slow)
+    return F.when(F.instr(rewritten, _SEP) > 0, F.split(rewritten, _SEP, -1)).when(
+        F.instr(line, _SEP) > 0, slow
+    )
 
 
 def log_time_utc(time_text: Column, zone: Column) -> Column:

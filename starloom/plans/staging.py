@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import parse_day_first
 from starloom.functions.text import blank_to_null
-from starloom.functions.weblog import LOG_FIELDS, log_fields, log_time_utc, zone_offset_minutes
+from starloom.functions.weblog import LOG_FIELDS, log_fields, log_time_utc, rewrite_line, zone_offset_minutes
 
 LEAD_TEXT_COLUMNS = ["first_name", "last_name", "full_name", "document", "campaign"]
 STAGED_LEAD_COLUMNS = ["first_name", "last_name", "full_name", "document", "birth_date", "campaign"]
@@ -67,7 +67,10 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
     """
     # The field array is computed once in its own projection; the items are
     # then read from that column, so the regex runs once per line.
-    split = lines.select("file_name", "line_no", "line", log_fields(F.col("line")).alias("_fields"))
+    rewritten = lines.select("file_name", "line_no", "line", rewrite_line(F.col("line")).alias("_rewritten"))
+    split = rewritten.select(
+        "file_name", "line_no", "line", log_fields(F.col("line"), F.col("_rewritten")).alias("_fields")
+    )
     with_parts = split.select(
         "file_name", "line_no", "line",
         *[F.col("_fields").getItem(i).alias(f"_{n}") for i, n in enumerate(LOG_FIELDS)],

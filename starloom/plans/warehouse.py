@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.config import apply_session_defaults
+from starloom.config import apply_session_defaults, spread_over_cores
 from starloom.operators.keys import materialize
 from starloom.plans import dimensions as dims
 from starloom.plans import facts
@@ -70,7 +70,7 @@ class WarehouseBuild:
     @cached_property
     def classified_log(self) -> DataFrame:
         """Every log line with its fields and validity; raw text kept for bad lines."""
-        classified = classify_log_lines(self.source("access_log"))
+        classified = classify_log_lines(spread_over_cores(self.source("access_log")))
         return materialize(classified.withColumn("line", F.when(~F.col("valid"), F.col("line"))))
 
     @cached_property
