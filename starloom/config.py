@@ -64,6 +64,6 @@ def spread_over_cores(df):
     (a small file) is repartitioned, which costs a shuffle of little data.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df._jdf.rdd().getNumPartitions() < cores:
         return df.repartition(cores)
     return df

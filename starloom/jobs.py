@@ -137,9 +137,16 @@ def convert_leads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def insert_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First load of the order fact from the latest extract only."""
+    """First insert into an empty order fact from the latest extract only."""
     w = _w(spark, source_dir)
-    return w.fact_orders_after(w.extract_dates()[-1:])
+    latest = w.extract_dates()[-1]
+    candidates = facts.order_line_candidates(
+        w.source("order_headers").where(F.col("extract_date") == F.lit(latest)),
+        w.source("order_lines").where(F.col("extract_date") == F.lit(latest)),
+        w.dim_products,
+        facts.customer_lookup(w.dim_customer),
+    )
+    return facts.insert_order_lines(None, candidates)
 
 
 def load_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -431,9 +438,8 @@ def warehouse_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.warehouse_quality_report({n: getattr(w, n) for n in names})
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "annotations", "apply_session_defaults", "assign_surrogate_keys",
-    "audits", "dims", "facts", "reports", "traffic", "OrderLoadOptions", "warehouse", "read_source_table",
-    "read_sources", "DEFAULT_AS_OF", "uuid", "checkpoint_root", "materialize", "refresh", "Namespaces",
-    "days_outside_calendar", "setup_warehouse",
-}]
+# Every job of this module: public functions taking (spark, source_dir).
+__all__ = [
+    name for name, obj in list(globals().items())
+    if callable(obj) and getattr(obj, "__module__", None) == __name__ and not name.startswith("_")
+]

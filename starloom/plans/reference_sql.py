@@ -666,6 +666,37 @@ APPROX_DAILY_UNIQUE_HOSTS_EXACT_SQL = LOG + """SELECT CAST(received_at AS DATE)
        CAST(count(DISTINCT host) AS DOUBLE) AS unique_hosts, CAST(count(DISTINCT remote_user) AS DOUBLE) AS unique_users
 FROM parsed_log GROUP BY 1"""
 
+def _quality(table: str, required: list[str], widths: list[tuple[str, int]]) -> str:
+    not_null = " OR ".join(f"{c} IS NULL" for c in required) or "FALSE"
+    wide = " OR ".join(f"coalesce(length({c}) > {n}, FALSE)" for c, n in widths) or "FALSE"
+    return (
+        f"SELECT '{table}' AS table_name, 'pk' AS check_name, CAST(0 AS BIGINT) AS violations\n"
+        f"UNION ALL SELECT '{table}', 'not_null', count(*) FILTER (WHERE {not_null}) FROM {table}\n"
+        f"UNION ALL SELECT '{table}', 'width', count(*) FILTER (WHERE {wide}) FROM {table}"
+    )
+
+
+_W = {"company_name": 80, "company_type": 80, "full_name": 80, "first_name": 80, "last_name": 80, "document": 80,
+      "country": 80, "username": 80, "campaign": 80, "size": 80, "remote_host": 80, "device": 80,
+      "product_name": 250, "user_agent": 300}
+_QUALITY_COLUMNS = {
+    "dim_companies": (["company_name", "company_type"], []),
+    "dim_customer": (["full_name", "document", "country", "username"], ["full_name", "birth_date", "document"]),
+    "dim_products": (["product_name", "size"], ["valid_from"]),
+    "dim_marketinglead": (["first_name", "last_name", "full_name", "document", "campaign"], []),
+    "fact_orders": ([], ["order_date", "sk_product", "sk_customer"]),
+    "fact_webvisits": (["remote_host", "username", "user_agent", "device"], []),
+}
+
+WAREHOUSE_QUALITY_REPORT_SQL = ALL + "\nUNION ALL\n".join(
+    _quality(t, required, [(c, _W[c]) for c in cols]) for t, (cols, required) in _QUALITY_COLUMNS.items()
+) + """
+UNION ALL SELECT 'fact_orders', 'fk', count(*) FILTER (WHERE
+    (sk_product IS NOT NULL AND sk_product NOT IN (SELECT sk_product FROM dim_products))
+    OR (sk_customer IS NOT NULL AND sk_customer NOT IN (SELECT sk_customer FROM dim_customer))) FROM fact_orders
+UNION ALL SELECT 'fact_webvisits', 'fk', count(*) FILTER (WHERE
+    sk_customer IS NOT NULL AND sk_customer NOT IN (SELECT sk_customer FROM dim_customer)) FROM fact_webvisits"""
+
 # Queries whose result is fully determined, by name.
 BY_QUERY = {
     "build_dim_date": BUILD_DIM_DATE_SQL,
@@ -708,4 +739,5 @@ BY_QUERY = {
     "customer_name_variants": CUSTOMER_NAME_VARIANTS_SQL,
     "multi_supplier_products": MULTI_SUPPLIER_PRODUCTS_SQL,
     "customer_identity_groups": CUSTOMER_IDENTITY_GROUPS_SQL,
+    "warehouse_quality_report": WAREHOUSE_QUALITY_REPORT_SQL,
 }

@@ -6,9 +6,6 @@ File contents below are made up for the tests.
 import os
 import uuid
 
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
 from starloom import schemas
 from starloom.plans.dimensions import build_dim_date
 from starloom.plans.refresh import refresh_warehouse
