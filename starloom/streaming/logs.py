@@ -128,14 +128,29 @@ def _attributed_hits(spark: SparkSession, log_dir: str, dim_customer: DataFrame,
     return named.join(customers, "user_key").withColumn("device", device_of("user_agent"))
 
 
-def _start_counts(counts: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+def _start_counts(
+    counts: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool, state_partitions: int | None
+) -> StreamingQuery:
+    """Start an update-mode count with ``state_partitions`` state-store partitions.
+
+    The number is read from the session when a query first starts and is
+    then fixed by its checkpoint, so it is set only around ``start``.
+    Default: the cluster's default parallelism.
+    """
+    spark = counts.sparkSession
     writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: _write_batch(df, out_dir, batch_id))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def stream_daily_visits(
@@ -147,6 +162,7 @@ def stream_daily_visits(
     late_tolerance: str | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running hit counts per (customer, UTC day, device) as log files arrive.
 
@@ -162,7 +178,7 @@ def stream_daily_visits(
         F.count(F.lit(1)).alias("hits")
     )
     out = counts.select("sk_customer", utc_day(F.col("day.start")).alias("visit_date"), "device", "hits")
-    return _start_counts(out, out_dir, checkpoint_dir, available_now)
+    return _start_counts(out, out_dir, checkpoint_dir, available_now, state_partitions)
 
 
 def stream_device_counts(
@@ -173,6 +189,7 @@ def stream_device_counts(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running total of attributed visits per device as log files arrive.
 
@@ -181,6 +198,6 @@ def stream_device_counts(
     _use_rocksdb_state(spark)
     hits = _attributed_hits(spark, log_dir, dim_customer, files_per_batch)
     counts = hits.groupBy("device").agg(F.count(F.lit(1)).alias("visits"))
-    return _start_counts(counts, out_dir, checkpoint_dir, available_now)
+    return _start_counts(counts, out_dir, checkpoint_dir, available_now, state_partitions)
 
 
