@@ -697,6 +697,31 @@ UNION ALL SELECT 'fact_orders', 'fk', count(*) FILTER (WHERE
 UNION ALL SELECT 'fact_webvisits', 'fk', count(*) FILTER (WHERE
     sk_customer IS NOT NULL AND sk_customer NOT IN (SELECT sk_customer FROM dim_customer)) FROM fact_webvisits"""
 
+
+# Loads whose surrogate keys are free: the same rows without key columns.
+LOADS_WITHOUT_KEYS_SQL = {
+    "load_dim_companies": _with(DIMENSIONS_CTE) + "SELECT cuit, company_name, company_type FROM dim_companies",
+    "load_dim_customer": _with(DIMENSIONS_CTE)
+    + "SELECT customer_id, full_name, birth_date, document, cuit, country, username FROM dim_customer",
+    "load_dim_products": _with(DIMENSIONS_CTE)
+    + "SELECT product_id, product_name, supplier_cuit, unit_price, size, valid_from, valid_to FROM dim_products",
+    "load_dim_marketinglead": _with(DIMENSIONS_CTE, STAGED_LEADS_CTE)
+    + "SELECT first_name, last_name, full_name, document, birth_date, campaign, converted_user FROM dim_marketinglead",
+    "load_fact_orders": ORDERS
+    + "SELECT order_line_id, order_id, product_id, quantity, unit_price, order_date, customer_id, last_edited_when, "
+    "order_status, supplier_cuit FROM fact_orders",
+    "load_fact_orders_detect_values": _with(DIMENSIONS_CTE, fact_orders_cte("values"))
+    + "SELECT order_line_id, order_id, product_id, quantity, unit_price, order_date, customer_id, last_edited_when, "
+    "order_status, supplier_cuit FROM fact_orders",
+    "insert_order_lines": _with(DIMENSIONS_CTE, _candidates("cand", CURRENT_EXTRACT))
+    + "SELECT order_line_id, order_id, product_id, quantity, unit_price, order_date, customer_id, last_edited_when, "
+    "order_status, supplier_cuit FROM cand",
+    "load_fact_webvisits": VISITS
+    + "SELECT remote_host, username, user_agent, visit_date, device, no_visits FROM fact_webvisits",
+    "load_fact_webvisits_recount": VISITS
+    + "SELECT remote_host, username, user_agent, visit_date, device, no_visits FROM fact_webvisits_recount",
+}
+
 # Queries whose result is fully determined, by name.
 BY_QUERY = {
     "build_dim_date": BUILD_DIM_DATE_SQL,
