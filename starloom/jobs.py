@@ -294,6 +294,12 @@ def dropped_late_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.dropped_late_visits(w.fact_webvisits_recount, w.fact_webvisits)
 
 
+def visit_to_order_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from each visiting customer's first web visit to their next order."""
+    w = _w(spark, source_dir)
+    return reports.visit_to_order_lag(w.fact_webvisits_recount, w.fact_orders, w.dim_customer)
+
+
 def lead_conversion_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
     """Leads, people, conversions and conversion rate per campaign."""
     return reports.lead_conversion_by_campaign(_w(spark, source_dir).dim_marketinglead)

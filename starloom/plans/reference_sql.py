@@ -460,6 +460,17 @@ JOIN dim_customer c2 ON c2.customer_id = v.customer_id
 WHERE NOT EXISTS (SELECT 1 FROM fact_orders f WHERE f.customer_id = v.customer_id)
 GROUP BY c.customer_id, v.visits, v.days, v.last_visit_date"""
 
+VISIT_TO_ORDER_LAG_SQL = ALL + """SELECT v.customer_id, v.first_visit_date, min(f.order_date) AS first_order_after,
+       CAST(date_diff('day', strptime(CAST(v.first_visit_date AS VARCHAR), '%Y%m%d')::DATE,
+                      strptime(CAST(min(f.order_date) AS VARCHAR), '%Y%m%d')::DATE) AS INTEGER) AS lag_days
+FROM (
+  SELECT c.customer_id, min(w.visit_date) AS first_visit_date
+  FROM fact_webvisits_recount w JOIN dim_customer c ON w.sk_customer = c.sk_customer
+  GROUP BY c.customer_id
+) v
+LEFT JOIN fact_orders f ON f.customer_id = v.customer_id AND f.order_date >= v.first_visit_date
+GROUP BY v.customer_id, v.first_visit_date"""
+
 DAILY_VISITS_BY_DEVICE_SQL = VISITS + """SELECT visit_date, device, CAST(sum(no_visits) AS BIGINT) AS visits
 FROM fact_webvisits_recount GROUP BY visit_date, device"""
 
@@ -747,6 +758,7 @@ BY_QUERY = {
     "customer_monthly_activity": CUSTOMER_MONTHLY_ACTIVITY_SQL,
     "visitors_without_orders": VISITORS_WITHOUT_ORDERS_SQL,
     "daily_visits_by_device": DAILY_VISITS_BY_DEVICE_SQL,
+    "visit_to_order_lag": VISIT_TO_ORDER_LAG_SQL,
     "dropped_late_visits": DROPPED_LATE_VISITS_SQL,
     "lead_conversion_by_campaign": LEAD_CONVERSION_BY_CAMPAIGN_SQL,
     "sales_by_lead_campaign": SALES_BY_LEAD_CAMPAIGN_SQL,

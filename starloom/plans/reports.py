@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import date_key_to_date
 from starloom.functions.text import text_key
 
 REVENUE_TYPE = "decimal(38,2)"
@@ -365,3 +366,32 @@ def sales_by_lead_campaign(dim_marketinglead: DataFrame, fact_orders: DataFrame)
             F.count_distinct("order_id").alias("no_orders"),
         )
     )
+
+
+def visit_to_order_lag(fact_webvisits: DataFrame, fact_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Per visiting customer: first visit day, first order day on or after it, days between.
+
+    Both facts are reduced per customer id before they meet (first visit;
+    order days per customer), so no order line meets a visit row.
+    ``first_order_after`` and ``lag_days`` are NULL when no order followed.
+    """
+    first_visit = (
+        fact_webvisits.join(dim_customer.select("sk_customer", "customer_id"), "sk_customer")
+        .groupBy("customer_id")
+        .agg(F.min("visit_date").alias("first_visit_date"))
+    )
+    order_days = fact_orders.select("customer_id", "order_date").distinct()
+    later = first_visit.join(order_days, "customer_id", "left").where(
+        F.col("order_date").isNull() | (F.col("order_date") >= F.col("first_visit_date"))
+    )
+    per_customer = later.groupBy("customer_id", "first_visit_date").agg(
+        F.min("order_date").alias("first_order_after")
+    )
+    # Customers whose every order came before the first visit.
+    per_customer = first_visit.join(per_customer.drop("first_visit_date"), "customer_id", "left")
+    return per_customer.select(
+        "customer_id",
+        "first_visit_date",
+        "first_order_after",
+        F.datediff(date_key_to_date("first_order_after"), date_key_to_date("first_visit_date")).alias("lag_days"),
+    )
