@@ -20,7 +20,7 @@ from starloom.schemas import FACT_ORDERS, FACT_WEBVISITS
 from starloom.functions.dates import date_key, latest_edit, parse_day_first, shift_years
 from starloom.functions.text import text_key
 from starloom.functions.weblog import device_of
-from starloom.operators.keys import assign_surrogate_keys, insert_if_absent, max_key
+from starloom.operators.keys import assign_surrogate_keys, insert_if_absent, materialize, max_key
 from starloom.operators.maintenance import pick_one_per_key, soft_delete, update_matched
 
 ACTIVE, INACTIVE = "Active", "Inactive"
@@ -162,9 +162,14 @@ def load_fact_orders(
 ) -> DataFrame:
     """One incremental run over one extract: insert, soft delete, update.
 
-    ``fact=None`` is an empty fact (the first run).
+    ``fact=None`` is an empty fact (the first run).  The extract joined to
+    its headers and both dimensions feeds both the insert and the update,
+    so it is written once and read twice.
     """
-    candidates = order_line_candidates(headers, lines, dim_products, customer_lookup(dim_customer, pick), year_shift)
+    candidates = materialize(
+        order_line_candidates(headers, lines, dim_products, customer_lookup(dim_customer, pick), year_shift),
+        "order_line_candidates",
+    )
     inserted = insert_order_lines(fact, candidates)
     deactivated = soft_delete(inserted, headers, "order_id", "order_status", INACTIVE)
     return update_order_lines(deactivated, candidates, detect)
