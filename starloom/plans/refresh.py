@@ -24,6 +24,8 @@ from starloom.plans.setup import Namespaces, create_warehouse
 from starloom.plans.staging import STAGED_LEAD_COLUMNS, classify_leads, classify_log_lines, rows_where
 from starloom.sources.tables import read_source_table
 
+# Day key each fact is sorted by within its files.
+DAY_KEYS = {"fact_orders": "order_date", "fact_webvisits": "visit_date"}
 LOADED_TABLES = ["dim_companies", "dim_customer", "dim_products", "dim_marketinglead", "fact_orders", "fact_webvisits"]
 
 
@@ -84,7 +86,13 @@ def refresh_warehouse(
     run_dir = f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"
     written = {}
     for name, df in new_tables.items():
-        df.select(schemas.WAREHOUSE[name].fieldNames()).write.parquet(f"{run_dir}/{name}")
+        out = df.select(schemas.WAREHOUSE[name].fieldNames())
+        if name in DAY_KEYS:
+            # Files sorted by day: Parquet min/max statistics then let day
+            # filters (the monthly report) skip row groups.  A local sort,
+            # no shuffle.
+            out = out.sortWithinPartitions(DAY_KEYS[name])
+        out.write.parquet(f"{run_dir}/{name}")
         written[name] = spark.read.schema(schemas.WAREHOUSE[name]).parquet(f"{run_dir}/{name}")
     report = warehouse_quality_report(written)
     violations = {r["table_name"]: r["v"] for r in report.groupBy("table_name").agg(F.sum("violations").alias("v")).collect()}
