@@ -5,7 +5,7 @@ picked up once, and progress lives in the checkpoint folder, so a stopped
 query resumes where it left off.  Sinks are written per micro-batch under
 ``batch_id=<n>`` with overwrite, so a batch replayed after a failure
 replaces its own output instead of adding it twice (exactly-once output on
-top of the at-least-once ``foreachBatch`` contract).
+top of the at-least-once delivery of ``foreachBatch``).
 
 Counting queries keep their running totals in the state store and emit
 updated keys each batch (update mode); :func:`latest_counts` reads the
