@@ -121,3 +121,24 @@ def test_refresh_refuses_to_publish_with_violations(spark, scratch):
     assert summary["dim_customer"]["violations"] == 1
     assert not any(r["published"] for r in summary.values())
     assert spark.table(f"{ns.warehouse}.dim_customer").count() == 0
+
+
+def test_line_numbers_survive_split_files(spark, scratch):
+    folder = os.path.join(scratch, "big")
+    os.makedirs(folder)
+    # Made-up lines; each file is far larger than the split size set below.
+    for f in range(2):
+        with open(os.path.join(folder, f"access-2025110{f + 1}-web00.log"), "w") as out:
+            out.write("\n".join(f"file {f} line {i + 1} " + "x" * (i % 50) for i in range(20000)) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = read_log_lines(spark, folder)
+        assert lines.rdd.getNumPartitions() > 10
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == 40000
+    for r in rows:
+        f = int(r["file_name"][14]) - 1
+        assert r["line"].startswith(f"file {f} line {r['line_no']} ")
