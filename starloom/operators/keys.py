@@ -1,12 +1,12 @@
 """Surrogate keys and insert-if-absent loads.
 
 Parquet tables have no identity columns, so keys are assigned here.  A new
-batch is first written to the shared checkpoint folder: its partitions and
-row order are then fixed, so recomputing a lost partition gives every row
-the same key.  A key is the previous maximum plus the number of new rows
-in earlier partitions plus the row's place in its own partition.  Only one
-count per partition reaches the driver, so no data passes through a single
-task or the driver.
+batch is sorted on its natural key and written to the shared checkpoint
+folder: its files and row order are then fixed, so recomputing a lost
+partition gives every row the same key.  A key is the previous maximum plus
+the number of new rows in earlier files plus the row's index in its own
+file.  Only one count per file reaches the driver, so no data passes
+through a single task or the driver.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from starloom.config import scratch_path
 
-_POS_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
-
-
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
@@ -39,29 +36,39 @@ def max_key(table: DataFrame, key: str) -> int:
     return int(value or 0)
 
 
-def assign_surrogate_keys(new_rows: DataFrame, key: str, start_after: int = 0) -> DataFrame:
+def assign_surrogate_keys(
+    new_rows: DataFrame, key: str, start_after: int = 0, order_by: list | None = None
+) -> DataFrame:
     """Give ``new_rows`` distinct keys ``start_after + 1 .. start_after + n``.
 
-    The batch is written once; a second pass counts its rows per partition
-    (one number per partition reaches the driver) and the key becomes
-    ``start_after`` + rows in earlier partitions + place in the partition,
-    computed by a plain expression over the written copy.  The key column
-    is placed first.  Keys of stored rows are never touched; callers pass
-    their current maximum as ``start_after``.
+    With ``order_by`` the batch is range partitioned and sorted on those
+    columns before it is written, so keys follow that order and do not
+    depend on how the input happened to be partitioned: rebuilding from the
+    same data gives the same keys.  Each write task writes one file named
+    after its task index (``part-00000``, ``part-00001``, ...); a row's key
+    is the previous maximum plus the rows of lower-indexed files plus its
+    Parquet row index in its own file.  One count per file reaches the
+    driver and the key is a plain expression over the written copy, so
+    downstream reads are ordinary scans.  The key column is placed first.
+    Stored keys are never touched; callers pass their current maximum as
+    ``start_after``.
     """
-    fixed = materialize(new_rows, "keys")
-    counts = dict(
-        fixed.groupBy(F.spark_partition_id().alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
-    )
+    spark = new_rows.sparkSession
+    if order_by:
+        parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        new_rows = new_rows.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+    path = scratch_path(spark, "keys")
+    new_rows.write.option("maxRecordsPerFile", 0).parquet(path)
+    fixed = spark.read.schema(new_rows.schema).parquet(path)
+    file_index = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("int")
+    counts = dict(fixed.groupBy(file_index.alias("f")).agg(F.count(F.lit(1))).collect())
     offsets, running = [], 0
-    for pid in range(max(counts, default=-1) + 1):
+    for f in range(max(counts, default=-1) + 1):
         offsets.append(running)
-        running += counts.get(pid, 0)
-    pid = F.spark_partition_id()
-    position = F.monotonically_increasing_id() - pid.cast("long") * F.lit(1 << _POS_BITS)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid + 1) if offsets else F.lit(0)
+        running += counts.get(f, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), file_index + 1) if offsets else F.lit(0)
     return fixed.select(
-        (F.lit(start_after).cast("long") + offset + position + 1).alias(key),
+        (F.lit(start_after).cast("long") + offset + F.col("_metadata.row_index") + 1).alias(key),
         *[F.col(c) for c in fixed.columns],
     )
 
@@ -85,7 +92,8 @@ def insert_if_absent(
     """
     if target is None:
         cols = columns or [surrogate_key] + [c for c in source.columns if c != surrogate_key]
-        keyed = assign_surrogate_keys(source.select([c for c in cols if c != surrogate_key]), surrogate_key, 0)
+        values = [c for c in cols if c != surrogate_key]
+        keyed = assign_surrogate_keys(source.select(values), surrogate_key, 0, _key_order(key_exprs, values))
         return keyed.select(cols)
     names = list(key_exprs)
     # No distinct: an anti-join needs none, and it would cost a shuffle of the target.
@@ -97,6 +105,11 @@ def insert_if_absent(
         cond = term if cond is None else cond & term
     new_rows = candidates.join(stored_keys, cond, "left_anti").drop(*[f"_k_{n}" for n in names])
     start = max_key(target, surrogate_key)
-    keyed = assign_surrogate_keys(new_rows.select([c for c in target.columns if c != surrogate_key]),
-                                  surrogate_key, start)
+    values = [c for c in target.columns if c != surrogate_key]
+    keyed = assign_surrogate_keys(new_rows.select(values), surrogate_key, start, _key_order(key_exprs, values))
     return target.unionByName(keyed.select(target.columns))
+
+
+def _key_order(key_exprs: dict[str, Column], values: list[str]) -> list[Column]:
+    """Natural key first, then every other column: a total order up to identical rows."""
+    return [*key_exprs.values(), *[F.col(c) for c in values]]

@@ -24,6 +24,8 @@ from starloom.operators.keys import assign_surrogate_keys, insert_if_absent, mat
 from starloom.operators.maintenance import pick_one_per_key, soft_delete, update_matched
 
 ACTIVE, INACTIVE = "Active", "Inactive"
+# Order in which new visit rows receive their keys.
+VISIT_ORDER = ["visit_date", "sk_customer", "remote_host", "user_agent"]
 FACT_ORDER_VALUE_COLUMNS = [
     "sk_product", "sk_customer", "order_line_id", "order_id", "product_id", "quantity",
     "unit_price", "order_date", "customer_id", "last_edited_when", "order_status", "supplier_cuit",
@@ -246,10 +248,10 @@ def load_fact_webvisits(fact: DataFrame | None, staged_hits: DataFrame, dim_cust
     rows = visit_rows(daily_visit_counts(staged_hits, "drop"), dim_customer)
     columns = FACT_WEBVISITS.fieldNames()
     if fact is None:
-        return assign_surrogate_keys(rows, "sk_webvisit", 0).select(columns)
+        return assign_surrogate_keys(rows, "sk_webvisit", 0, VISIT_ORDER).select(columns)
     stored = fact.select("sk_customer", "visit_date").distinct()
     new_rows = rows.join(stored, ["sk_customer", "visit_date"], "left_anti")
-    keyed = assign_surrogate_keys(new_rows, "sk_webvisit", max_key(fact, "sk_webvisit"))
+    keyed = assign_surrogate_keys(new_rows, "sk_webvisit", max_key(fact, "sk_webvisit"), VISIT_ORDER)
     return fact.unionByName(keyed.select(columns))
 
 
@@ -262,7 +264,7 @@ def recount_fact_webvisits(fact: DataFrame | None, staged_hits: DataFrame, dim_c
     """
     rows = visit_rows(daily_visit_counts(staged_hits, "recount"), dim_customer)
     if fact is None:
-        return assign_surrogate_keys(rows, "sk_webvisit", 0).select(FACT_WEBVISITS.fieldNames())
+        return assign_surrogate_keys(rows, "sk_webvisit", 0, VISIT_ORDER).select(FACT_WEBVISITS.fieldNames())
     group = ["sk_customer", "remote_host", "user_agent", "visit_date"]
     cond = None
     for c in group:
@@ -276,5 +278,5 @@ def recount_fact_webvisits(fact: DataFrame | None, staged_hits: DataFrame, dim_c
     # The stored key is NULL exactly for new groups.
     known = merged.where(F.col("sk_webvisit").isNotNull())
     new_rows = merged.where(F.col("sk_webvisit").isNull()).drop("sk_webvisit")
-    keyed = assign_surrogate_keys(new_rows, "sk_webvisit", max_key(fact, "sk_webvisit"))
+    keyed = assign_surrogate_keys(new_rows, "sk_webvisit", max_key(fact, "sk_webvisit"), VISIT_ORDER)
     return known.unionByName(keyed.select(fact.columns))

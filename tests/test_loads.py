@@ -35,6 +35,16 @@ def test_surrogate_keys_are_dense_and_independent_of_partitioning(spark):
         assert sorted(r["v"] for r in rows) == list(range(1000))
 
 
+def test_ordered_keys_do_not_depend_on_partitioning(spark):
+    base = spark.range(500).select((F.col("id") * 37 % 500).alias("v"), (F.col("id") % 7).alias("w"))
+    seen = []
+    for parts in (1, 4, 13):
+        keyed = assign_surrogate_keys(base.repartition(parts), "k", 0, [F.col("w"), F.col("v")])
+        seen.append(sorted((r["k"], r["w"], r["v"]) for r in keyed.collect()))
+    assert seen[0] == seen[1] == seen[2]
+    assert [(w, v) for _, w, v in seen[0]] == sorted((w, v) for _, w, v in seen[0])
+
+
 def test_dimension_loads_over_two_runs(spark):
     companies = _df(spark, [(1, "Acme", "Supplier"), (2, "Buyer SA", "Customer"), (2, "Buyer SA", "Customer")], COMPANIES)
     dim_c = dims.load_dim_companies(None, companies)
