@@ -55,8 +55,9 @@ def assign_surrogate_keys(
     """
     spark = new_rows.sparkSession
     if order_by:
-        parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        new_rows = new_rows.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+        # No fixed partition count: adaptive execution coalesces neighbouring
+        # ranges to its target size, and write tasks keep range order.
+        new_rows = new_rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     path = scratch_path(spark, "keys")
     new_rows.write.option("maxRecordsPerFile", 0).parquet(path)
     fixed = spark.read.schema(new_rows.schema).parquet(path)
