@@ -38,13 +38,32 @@ def _w(spark: SparkSession, source_dir: str):
 
 
 def stage_marketing_leads(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted rows of the lead sheet, text kept, birth dates parsed."""
-    return _w(spark, source_dir).staged_leads
+    """Accepted rows of the lead sheet, text kept, birth dates parsed.
+
+    Writes the staging table and the quarantine of rejected rows (with
+    their reason) below the warehouse folder and returns the staged rows.
+    """
+    w = _w(spark, source_dir)
+    folder = f"{_warehouse_root(spark)}/staging-{uuid.uuid4().hex}"
+    w.staged_leads.write.parquet(f"{folder}/stg_marketinglead")
+    w.classified_leads.where(F.col("reject_reason").isNotNull()).write.parquet(f"{folder}/quarantine")
+    return spark.read.schema(w.staged_leads.schema).parquet(f"{folder}/stg_marketinglead")
 
 
 def stage_weblogs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One staged hit per valid access-log line: host, user, UTC time, agent."""
-    return _w(spark, source_dir).staged_hits
+    """One staged hit per valid access-log line: host, user, UTC time, agent.
+
+    Writes the staged hits table and the quarantine of malformed lines (file
+    name, line number, raw line) below the warehouse folder and returns the
+    staged hits.
+    """
+    w = _w(spark, source_dir)
+    folder = f"{_warehouse_root(spark)}/staging-{uuid.uuid4().hex}"
+    w.staged_hits.write.parquet(f"{folder}/stg_weblogs")
+    w.classified_log.where(~F.col("valid")).select("file_name", "line_no", "line").write.parquet(
+        f"{folder}/quarantine"
+    )
+    return spark.read.schema(w.staged_hits.schema).parquet(f"{folder}/stg_weblogs")
 
 
 def parse_access_log(spark: SparkSession, source_dir: str) -> DataFrame:

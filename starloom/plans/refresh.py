@@ -48,9 +48,10 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Run one daily refresh over the sources of ``source_dir``.
 
+    Leads and log lines are staged once per run into the staging tables,
+    rejected rows appended to ``<root>/quarantine`` with the run id.
     Orders come from the extract of ``extract_date`` (default: the latest);
-    leads and log lines are staged once per run; visits count every hit
-    staged so far.  Returns one row per loaded table: its rows, its quality
+    visits count every hit staged so far.  Returns one row per loaded table: its rows, its quality
     violations and whether this run published it.
     """
     create_warehouse(spark, root, ns)
@@ -58,10 +59,27 @@ def refresh_warehouse(
     if extract_date is None:
         extract_date = src["order_headers"].agg(F.max("extract_date")).first()[0]
 
+    run_id = uuid.uuid4().hex
+    quarantine = f"{root.rstrip('/')}/quarantine"
     leads = classify_leads(src["marketing_leads"])
-    staged_leads = leads.where(F.col("reject_reason").isNull()).select(STAGED_LEAD_COLUMNS)
+    leads.where(F.col("reject_reason").isNull()).select(STAGED_LEAD_COLUMNS).write.insertInto(
+        f"{ns.staging}.stg_marketinglead", overwrite=True
+    )
+    leads.where(F.col("reject_reason").isNotNull()).withColumn("run_id", F.lit(run_id)).write.mode(
+        "append"
+    ).parquet(f"{quarantine}/marketing_leads")
     classified = classify_log_lines(src["access_log"]).withColumnRenamed("host", "remote_host")
-    staged_hits = rows_where(classified, F.col("valid"), schemas.STG_WEBLOGS.fieldNames())
+    rows_where(classified, F.col("valid"), schemas.STG_WEBLOGS.fieldNames()).write.insertInto(
+        f"{ns.staging}.stg_weblogs", overwrite=True
+    )
+    rows_where(
+        classified.withColumn("reject_reason", F.lit("malformed line")),
+        ~F.col("valid"),
+        ["file_name", "line_no", "line", "reject_reason"],
+    ).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{quarantine}/access_log")
+    # Each input row is staged once per run; the loads read the staged copies.
+    staged_leads = spark.table(f"{ns.staging}.stg_marketinglead")
+    staged_hits = spark.table(f"{ns.staging}.stg_weblogs")
 
     dim_companies = dims.load_dim_companies(_current(spark, ns, "dim_companies"), src["companies"])
     dim_customer = dims.load_dim_customer(_current(spark, ns, "dim_customer"), src["customers"], dim_companies)
@@ -83,7 +101,7 @@ def refresh_warehouse(
         "dim_marketinglead": dim_leads, "fact_orders": fact_orders, "fact_webvisits": fact_visits,
     }
 
-    run_dir = f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"
+    run_dir = f"{root.rstrip('/')}/versions/{run_id}"
     written = {}
     for name, df in new_tables.items():
         out = df.select(schemas.WAREHOUSE[name].fieldNames())
