@@ -53,9 +53,6 @@ class WarehouseBuild:
     def source(self, name: str) -> DataFrame:
         return read_source_table(self.spark, self.source_dir, name)
 
-    def empty(self, name: str) -> DataFrame:
-        return dims.empty_table(self.spark, name)
-
     # ------------------------------------------------------------ staging
 
     @cached_property
