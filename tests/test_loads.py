@@ -206,3 +206,41 @@ def test_visits_drop_late_hits_and_recount(spark):
     assert sorted(r["no_visits"] for r in recount) == [1, 2]
     kept = [r for r in recount if r["remote_host"] == "10.0.0.1"][0]
     assert kept["sk_webvisit"] == rows[0]["sk_webvisit"]
+
+
+def test_identity_groups_follow_long_chains(spark):
+    # A made-up chain: record i shares a document with i+1 when i is even,
+    # a username when i is odd, so 60 records form one group; two loners stay apart.
+    rows = []
+    for i in range(60):
+        doc = f"D{i // 2}" if i % 2 == 0 else f"D{(i - 1) // 2}"
+        user = f"u{(i + 1) // 2}" if i % 2 == 0 else f"u{(i + 1) // 2}"
+        rows.append((1000 - i, f"Name {i % 3}", "1/1/1980", doc, 2, "Chile", user))
+    rows += [(5, "Solo", "1/1/1990", "X5", 2, "Peru", None), (6, "Solo Two", "1/1/1990", None, 2, "Peru", "  solo")]
+    customers = _df(spark, rows, CUSTOMERS)
+    from starloom.plans.audits import customer_identity_groups
+
+    got = {r["customer_id"]: r for r in customer_identity_groups(customers).collect()}
+
+    # Union-find by hand.
+    parent = {r[0]: r[0] for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    by_key = {}
+    for cid, _, _, doc, _, _, user in rows:
+        for k in ([f"d:{doc.lower().rstrip()}"] if doc else []) + ([f"u:{user.lower().rstrip()}"] if user else []):
+            if k in by_key:
+                a, b = find(cid), find(by_key[k])
+                parent[max(a, b)] = min(a, b)
+            else:
+                by_key[k] = cid
+    for cid in parent:
+        members = [c for c in parent if find(c) == find(cid)]
+        assert got[cid]["group_id"] == min(members)
+        assert got[cid]["group_size"] == len(members)
+    assert got[1000]["group_size"] == 60 and got[1000]["names"] == 3
+    assert got[5]["group_size"] == 1 and got[6]["group_size"] == 1
