@@ -68,3 +68,19 @@ def test_running_counts_survive_restarts(spark, scratch):
     devices = streaming.latest_counts(spark, dev_out, ["device"])
     assert sorted((r["device"], r["visits"]) for r in devices.collect()) == [("X11", 3), ("iPad", 1)]
     assert daily.where(F.col("hits") <= 0).count() == 0
+
+
+def test_late_tolerance_drops_only_lines_older_than_it(spark, scratch):
+    logs, out, ckpt = (os.path.join(scratch, n) for n in ("logs", "out", "ckpt"))
+    os.makedirs(logs)
+    customers = _customers(spark)
+    _write(logs, "access-20251110-web00.log", [_hit("ana", 10, 1), _hit("ana", 10, 2)])
+    for delivery in range(2):
+        streaming.stream_daily_visits(
+            spark, logs, customers, out, ckpt, late_tolerance="1 day", files_per_batch=1
+        ).awaitTermination()
+        if delivery == 0:
+            _write(logs, "access-20251111-web00.log", [_hit("ana", 1, 5), _hit("ana", 10, 20), _hit("ana", 11, 1)])
+    got = sorted((str(r["visit_date"]), r["hits"]) for r in streaming.latest_counts(
+        spark, out, ["sk_customer", "visit_date", "device"]).collect())
+    assert got == [("2025-11-10", 3), ("2025-11-11", 1)]
