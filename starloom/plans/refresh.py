@@ -45,13 +45,18 @@ def refresh_warehouse(
     detect: str = "header",
     pick: str = "all",
     year_shift: int = 5,
+    late: str = "drop",
+    on_error: str = "reject",
 ) -> DataFrame:
     """Run one daily refresh over the sources of ``source_dir``.
 
     Leads and log lines are staged once per run into the staging tables,
     rejected rows appended to ``<root>/quarantine`` with the run id.
-    Orders come from the extract of ``extract_date`` (default: the latest);
-    visits count every hit staged so far.  Returns one row per loaded table: its rows, its quality
+    With ``on_error='raise'`` any rejected row stops the refresh before
+    anything is written.  Orders come from the extract of ``extract_date``
+    (default: the latest).  Visits: ``late='drop'`` adds customer-days not
+    loaded before and drops later hits for loaded ones; ``late='recount'``
+    recounts every hit staged so far, keeping the stored visit keys.  Returns one row per loaded table: its rows, its quality
     violations and whether this run published it.
     """
     create_warehouse(spark, root, ns)
@@ -62,13 +67,20 @@ def refresh_warehouse(
     run_id = uuid.uuid4().hex
     quarantine = f"{root.rstrip('/')}/quarantine"
     leads = classify_leads(src["marketing_leads"])
+    classified = classify_log_lines(src["access_log"]).withColumnRenamed("host", "remote_host")
+    if on_error == "raise":
+        bad_leads = leads.where(F.col("reject_reason").isNotNull()).limit(1).count()
+        bad_lines = rows_where(classified, ~F.col("valid"), ["file_name"]).limit(1).count()
+        if bad_leads or bad_lines:
+            raise ValueError("rejected lead rows or malformed log lines; nothing was written")
+    elif on_error != "reject":
+        raise ValueError(f"on_error must be 'reject' or 'raise', not {on_error!r}")
     leads.where(F.col("reject_reason").isNull()).select(STAGED_LEAD_COLUMNS).write.insertInto(
         f"{ns.staging}.stg_marketinglead", overwrite=True
     )
     leads.where(F.col("reject_reason").isNotNull()).withColumn("run_id", F.lit(run_id)).write.mode(
         "append"
     ).parquet(f"{quarantine}/marketing_leads")
-    classified = classify_log_lines(src["access_log"]).withColumnRenamed("host", "remote_host")
     rows_where(classified, F.col("valid"), schemas.STG_WEBLOGS.fieldNames()).write.insertInto(
         f"{ns.staging}.stg_weblogs", overwrite=True
     )
@@ -95,7 +107,12 @@ def refresh_warehouse(
         pick=pick,
         year_shift=year_shift,
     )
-    fact_visits = facts.load_fact_webvisits(_current(spark, ns, "fact_webvisits"), staged_hits, dim_customer)
+    if late == "drop":
+        fact_visits = facts.load_fact_webvisits(_current(spark, ns, "fact_webvisits"), staged_hits, dim_customer)
+    elif late == "recount":
+        fact_visits = facts.recount_fact_webvisits(_current(spark, ns, "fact_webvisits"), staged_hits, dim_customer)
+    else:
+        raise ValueError(f"late must be 'drop' or 'recount', not {late!r}")
     new_tables = {
         "dim_companies": dim_companies, "dim_customer": dim_customer, "dim_products": dim_products,
         "dim_marketinglead": dim_leads, "fact_orders": fact_orders, "fact_webvisits": fact_visits,

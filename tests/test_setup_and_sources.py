@@ -6,6 +6,8 @@ File contents below are made up for the tests.
 import os
 import uuid
 
+import pytest
+
 from starloom import schemas
 from starloom.plans.dimensions import build_dim_date
 from starloom.plans.refresh import refresh_warehouse
@@ -65,7 +67,7 @@ def test_setup_is_safe_to_repeat(spark, scratch):
     assert {r.tableName for r in spark.sql(f"SHOW TABLES IN {ns.staging}").collect()} == {"stg_marketinglead", "stg_weblogs"}
 
 
-def _write_sources(spark, folder, extra_line=False):
+def _write_sources(spark, folder, extra_line=False, extra_log=()):
     def put(name, rows, schema):
         spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
 
@@ -84,7 +86,7 @@ def _write_sources(spark, folder, extra_line=False):
     put("order_lines", lines, schemas.ORDER_LINES)
     put("marketing_leads", [("Ana", None, "Ana", "D10", "01/02/1980", "Spring")], schemas.MARKETING_LEADS)
     log = '10.0.0.1 - ana [01/Nov/2025:10:00:00 +0000] "GET / HTTP/1.1" 200 1 "-" "M (X11; L)"'
-    put("access_log", [("access-20251101-web00.log", 1, log)], schemas.ACCESS_LOG)
+    put("access_log", [("access-20251101-web00.log", 1, log), *extra_log], schemas.ACCESS_LOG)
     put("http_status", [(200, "OK", "success")], schemas.HTTP_STATUS)
 
 
@@ -142,3 +144,26 @@ def test_line_numbers_survive_split_files(spark, scratch):
     for r in rows:
         f = int(r["file_name"][14]) - 1
         assert r["line"].startswith(f"file {f} line {r['line_no']} ")
+
+
+def test_refresh_options(spark, scratch):
+    ns = _namespaces()
+    src = os.path.join(scratch, "src")
+    _write_sources(spark, src)
+    root = os.path.join(scratch, "wh")
+    setup_warehouse(spark, root, build_dim_date(spark), ns)
+    refresh_warehouse(spark, src, root, ns=ns, late="recount").collect()
+    first = spark.table(f"{ns.warehouse}.fact_webvisits").collect()
+    # A made-up late hit for the loaded customer-day arrives in the next day's file.
+    late = '10.0.0.1 - ana [01/Nov/2025:23:00:00 +0000] "GET / HTTP/1.1" 200 1 "-" "M (X11; L)"'
+    src = os.path.join(scratch, "src_next")
+    _write_sources(spark, src, extra_log=[("access-20251102-web00.log", 1, late)])
+    refresh_warehouse(spark, src, root, ns=ns, late="recount").collect()
+    second = spark.table(f"{ns.warehouse}.fact_webvisits").collect()
+    assert [r["no_visits"] for r in first] == [1] and [r["no_visits"] for r in second] == [2]
+    assert second[0]["sk_webvisit"] == first[0]["sk_webvisit"]
+
+    bad = spark.createDataFrame([("x.log", 1, "garbage")], schemas.ACCESS_LOG)
+    bad.write.mode("append").parquet(f"{src}/access_log.parquet")
+    with pytest.raises(ValueError):
+        refresh_warehouse(spark, src, root, ns=ns, on_error="raise")
