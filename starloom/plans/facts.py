@@ -16,12 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.schemas import FACT_ORDERS, FACT_WEBVISITS
 from starloom.functions.dates import date_key, latest_edit, parse_day_first, shift_years
 from starloom.functions.text import text_key
 from starloom.functions.weblog import device_of
 from starloom.operators.keys import assign_surrogate_keys, insert_if_absent, materialize, max_key
 from starloom.operators.maintenance import pick_one_per_key, soft_delete, update_matched
+from starloom.schemas import FACT_ORDERS, FACT_WEBVISITS
 
 ACTIVE, INACTIVE = "Active", "Inactive"
 # Order in which new visit rows receive their keys.
@@ -141,14 +141,24 @@ def update_order_lines(fact: DataFrame, candidates: DataFrame, detect: str = "he
         )
         return update_matched(fact, changes, ["sk_order_line"], updated, check_size=True)
     if detect == "values":
+        # Compared on a narrow projection of the fact; only rows whose values
+        # really differ reach the (size-checked) update join.
+        stored = fact.select(
+            "sk_order_line", "order_id", "order_line_id",
+            F.col("quantity").alias("_q"), F.col("unit_price").alias("_p"), F.col("last_edited_when").alias("_e"),
+        )
         differs: Column = ~(
-            F.col("_new_quantity").eqNullSafe(F.col("quantity"))
-            & F.col("_new_unit_price").eqNullSafe(F.col("unit_price"))
-            & F.col("_new_last_edited_when").eqNullSafe(F.col("last_edited_when"))
+            F.col("quantity").eqNullSafe(F.col("_q"))
+            & F.col("unit_price").eqNullSafe(F.col("_p"))
+            & F.col("last_edited_when").eqNullSafe(F.col("_e"))
         )
-        return update_matched(
-            fact, _line_changes(candidates), ["order_id", "order_line_id"], updated, differs, check_size=True
+        changes = (
+            _line_changes(candidates)
+            .join(stored, ["order_id", "order_line_id"])
+            .where(differs)
+            .select("sk_order_line", "last_edited_when", "quantity", "unit_price")
         )
+        return update_matched(fact, changes, ["sk_order_line"], updated, check_size=True)
     raise ValueError(f"detect must be 'header' or 'values', not {detect!r}")
 
 
