@@ -244,3 +244,16 @@ def test_identity_groups_follow_long_chains(spark):
         assert got[cid]["group_size"] == len(members)
     assert got[1000]["group_size"] == 60 and got[1000]["names"] == 3
     assert got[5]["group_size"] == 1 and got[6]["group_size"] == 1
+
+
+def test_cascades(spark):
+    from starloom.operators.maintenance import cascade_delete, cascade_rekey
+
+    fact = spark.createDataFrame([(1, 10, 100), (2, 11, 100), (3, 12, 101), (4, None, 102)],
+                                 "sk bigint, sk_customer bigint, sk_product bigint")
+    deleted = spark.createDataFrame([(11,), (11,)], "sk_customer bigint")
+    kept = cascade_delete(fact, deleted, "sk_customer")
+    assert sorted(r["sk"] for r in kept.collect()) == [1, 3, 4]
+    mapping = spark.createDataFrame([(10, 12)], "sk_customer bigint, new_key bigint")
+    moved = {r["sk"]: r["sk_customer"] for r in cascade_rekey(fact, mapping, "sk_customer").collect()}
+    assert moved == {1: 12, 2: 11, 3: 12, 4: None}
