@@ -46,3 +46,23 @@ def test_log_filters_do_not_rerun_the_pattern(spark, data_dir):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
         assert filters and not any("regexp" in f or "RLIKE" in f for f in filters)
+
+
+def test_order_update_does_not_shuffle_the_fact(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from starloom.operators.maintenance import soft_delete
+    from starloom.plans import facts
+    from starloom.plans.warehouse import warehouse
+
+    w = warehouse(spark, f"{data_dir}/sf0.001")
+    first, second = w.extract_dates()[:2]
+    fact = w.fact_orders_after([first])
+    headers = w.source("order_headers").where(F.col("extract_date") == F.lit(second))
+    lines = w.source("order_lines").where(F.col("extract_date") == F.lit(second))
+    candidates = facts.order_line_candidates(headers, lines, w.dim_products, facts.customer_lookup(w.dim_customer))
+    for detect in ("header", "values"):
+        updated = facts.update_order_lines(soft_delete(fact, headers, "order_id"), candidates, detect)
+        plan = updated._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(sk_order_line" not in plan
+        assert "BroadcastHashJoin" in plan
