@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from starloom.llm import decontamination, mixing, quality_rules, sharding, similarity_join
 from starloom.operators.keys import materialize
+from starloom.plans.staging import rows_where
 
 
 def clean_by_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Remove failing lines, then the documents that lost too much or fail as a whole."""
-    cleaned = quality_rules.clean_lines(docs).where("kept")
-    changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text")}
-    return cleaned.select(*[changed.get(c, F.col(c)).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
+    judged = quality_rules.clean_lines(docs).withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text")})
+    # A plain filter would be pushed below and repeat all measures.
+    kept = rows_where(judged, F.col("kept"), docs.columns)
+    return kept.select(*[F.col(c).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
