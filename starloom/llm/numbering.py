@@ -17,13 +17,15 @@ def number_within(
     plus its place in its own.  Rows that tie on every ``order`` column get
     distinct numbers in an arbitrary order.  NULL is a group of its own.
     """
-    spread = F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int")
-    keyed = df.withColumn("_range", spread)
-    counts = df.select(F.col(group).alias("_group"), spread.alias("_slice")).groupBy("_group", "_slice").count()
-    before = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_group", "_slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    place = F.row_number().over(Window.partitionBy(group, "_range").orderBy(F.xxhash64(*order), *order))
-    numbered = keyed.withColumn("_place", place)
-    return numbered.join(
-        starts, numbered[group].eqNullSafe(starts["_group"]) & (numbered["_range"] == starts["_slice"])
-    ).select(*[numbered[c] for c in df.columns], (F.col("_start") + F.col("_place") - 1).cast("long").alias(name))
+    # As a structure, a NULL group equals itself, and both sides are dealt out alike.
+    keys = [F.struct(F.col(group)).alias("_group"), F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int").alias("_range")]
+    counts = df.select(*keys).groupBy("_group", "_range").count()
+    before = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_group", "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_group", "_range").orderBy(F.xxhash64(*order), *order))
+    return (
+        df.select("*", *keys)
+        .withColumn("_place", place)
+        .join(starts, ["_group", "_range"])
+        .select(*df.columns, (F.col("_start") + F.col("_place") - 1).cast("long").alias(name))
+    )
