@@ -218,7 +218,8 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text", ho
     chosen = sketches.join(members, "text_id").groupBy("text_id").agg(
         F.min("key").alias("key"), F.first("family").alias("family"), F.first("size").alias("size")
     )
-    texts_of = docs.join(materialize(chosen, "family-members"), "key").dropDuplicates(["text_id"])
+    # The members grow with the documents, so they are merged at every size.
+    texts_of = docs.join(materialize(chosen, "family-members").hint("merge"), "key").dropDuplicates(["text_id"])
     width = how.words
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,4 +253,4 @@ def one_per_class(df: DataFrame, key: str = "doc_id", text: str = "text", how: S
     """The rows of ``df`` whose key is the least of its class."""
     found = similar_documents(df, key, text, how)
     least = found.groupBy("class_id").agg(F.min(key).alias(key)).select(key)
-    return df.join(materialize(least, "kept-keys"), key, "left_semi")
+    return df.join(materialize(least, "kept-keys").hint("merge"), key, "left_semi")
