@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,9 +13,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # MIN/MAX/COUNT over Parquet answered from file footers (e.g. the
-    # current maximum surrogate key) instead of a scan.
-    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
@@ -30,40 +26,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the cluster.
 
     The folder named by ``spark.checkpoint.dir`` (or already set on the
-    SparkContext) is used as is.  Only a local-mode session without one gets
-    a fresh private folder, so single-machine runs and tests work unchanged.
+    SparkContext) is used as is.  Without one, a folder below the session's
+    warehouse serves, which every executor reaches as well.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc._jsc.sc().getCheckpointDir().get()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-ckpt-"))
-        return sc._jsc.sc().getCheckpointDir().get()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a shared folder "
-        "(HDFS, S3, ...) that every executor can reach"
-    )
+    if not current.isDefined():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+        current = sc._jsc.sc().getCheckpointDir()
+    return current.get()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
-
-
-def spread_over_cores(df):
-    """Round-robin a small input over all cores before CPU-heavy parsing.
-
-    A large input already scans as many splits and is returned unchanged;
-    only an input with fewer splits than the cluster's default parallelism
-    (a small file) is repartitioned, which costs a shuffle of little data.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -25,7 +25,7 @@ LOG_PATTERN = (
     + _QUOTED
     + " "
     + _QUOTED
-    + "$"
+    + r"\z"
 )
 LOG_FIELDS = (
     "host",

@@ -11,11 +11,12 @@ reports loads the warehouse once.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import uuid
-
 from starloom.config import apply_session_defaults, checkpoint_root
 from starloom.operators.keys import assign_surrogate_keys, materialize
 from starloom.plans import refresh
@@ -24,10 +25,13 @@ from starloom.plans import audits, reports, traffic
 from starloom.plans import dimensions as dims
 from starloom.plans import facts
 from starloom.plans.warehouse import OrderLoadOptions, warehouse
+from starloom.sources.files import write_log_lines
 from starloom.sources.tables import read_source_table, read_sources
 
 # Reporting date of the monthly sales reports: the year before it is reported.
 DEFAULT_AS_OF = "2026-06-30"
+# The two daily extracts that changes are looked for in.
+PREVIOUS_EXTRACT, CURRENT_EXTRACT = "2021-01-10", "2021-01-11"
 
 
 def _w(spark: SparkSession, source_dir: str):
@@ -72,10 +76,12 @@ def parse_access_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def render_access_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Parsed hits rendered back into combined-format lines."""
+    """Parsed hits rendered back into combined-format lines, appended to a log folder."""
     from starloom.plans.staging import render_log_lines
 
-    return render_log_lines(_w(spark, source_dir).parsed_log)
+    lines = render_log_lines(_w(spark, source_dir).parsed_log)
+    write_log_lines(lines, f"{_warehouse_root(spark)}/rendered-logs-{uuid.uuid4().hex}")
+    return lines
 
 
 # --------------------------------------------------------------- dimensions
@@ -102,21 +108,23 @@ def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily refreshes, one per order extract in date order, into the catalog warehouse.
+    """Daily refreshes into the lasting warehouse of a source folder.
 
-    Returns the last run's per-table rows, violations and publish flag.
+    Runs once for each order extract not older than the last one loaded, in
+    date order, so each day extends the one before and a repeat changes
+    nothing.  Returns the last run's rows, quarantined source rows, violations
+    and publish flag per table.
     """
     w = _w(spark, source_dir)
-    root = f"{_warehouse_root(spark)}-{uuid.uuid4().hex}"
-    ns = Namespaces(
-        source=f"starloom_source_{root[-8:]}", staging=f"starloom_staging_{root[-8:]}",
-        warehouse=f"starloom_dw_{root[-8:]}",
-    )
+    name = f"starloom_{hashlib.md5(source_dir.rstrip('/').encode()).hexdigest()[:8]}"
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+    ns = Namespaces(source=f"{name}_source", staging=f"{name}_staging", warehouse=f"{name}_dw")
     setup_warehouse(spark, root, w.dim_date, ns)
+    last = refresh.last_extract(spark, ns)
     summary = None
     for day in w.extract_dates():
-        summary = refresh.refresh_warehouse(spark, source_dir, root, extract_date=day, ns=ns)
-        summary = materialize(summary, "refresh_summary")
+        if last is None or str(day) >= last:
+            summary = refresh.refresh_warehouse(spark, source_dir, root, extract_date=day, ns=ns)
     return summary
 
 
@@ -193,27 +201,35 @@ def load_fact_webvisits_recount(spark: SparkSession, source_dir: str) -> DataFra
     return _w(spark, source_dir).fact_webvisits_recount
 
 
-def detect_deleted_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders that vanished between the two latest extracts."""
+def detect_deleted_orders(
+    spark: SparkSession, source_dir: str, previous: str = PREVIOUS_EXTRACT, current: str = CURRENT_EXTRACT
+) -> DataFrame:
+    """Orders that vanished between two extracts."""
     w = _w(spark, source_dir)
-    previous, current = w.extract_dates()[-2:]
     return audits.detect_deleted_orders(w.source("order_headers"), w.source("order_lines"), previous, current)
 
 
-def order_line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Line ids inserted, deleted or updated between the two latest extracts."""
+def order_line_changes(
+    spark: SparkSession, source_dir: str, previous: str = PREVIOUS_EXTRACT, current: str = CURRENT_EXTRACT
+) -> DataFrame:
+    """Line ids inserted, deleted or updated between two extracts."""
     w = _w(spark, source_dir)
-    previous, current = w.extract_dates()[-2:]
     return audits.order_line_changes(w.source("order_lines"), previous, current)
 
 
 # ------------------------------------------------------------------ reports
 
 
+def _as_view(report: DataFrame, name: str) -> DataFrame:
+    """Register a report as a view of the session."""
+    report.createOrReplaceTempView(name)
+    return report
+
+
 def sales_by_month_last_year(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Revenue and distinct orders per month of the previous year, all lines."""
     w = _w(spark, source_dir)
-    return reports.sales_by_month(w.fact_orders, w.dim_date, as_of)
+    return _as_view(reports.sales_by_month(w.fact_orders, w.dim_date, as_of), "sales_by_month_last_year")
 
 
 def sales_by_month_active_only(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -224,7 +240,7 @@ def sales_by_month_active_only(spark: SparkSession, source_dir: str, as_of: str
 
 def most_popular_devices(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five devices with the most visits."""
-    return reports.top_devices(_w(spark, source_dir).fact_webvisits, 5)
+    return _as_view(reports.top_devices(_w(spark, source_dir).fact_webvisits, 5), "most_popular_devices")
 
 
 def top_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,7 +258,8 @@ def visits_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_products_in_top_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 best sellers in the most-visiting country."""
     w = _w(spark, source_dir)
-    return reports.top_products_in_top_country(w.fact_orders, w.fact_webvisits, w.dim_customer, 100)
+    report = reports.top_products_in_top_country(w.fact_orders, w.fact_webvisits, w.dim_customer, 100)
+    return _as_view(report, "top_products_in_top_country")
 
 
 def top_products_in_top_country_active_only(spark: SparkSession, source_dir: str) -> DataFrame:

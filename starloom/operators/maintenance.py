@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import broadcast_if_small
+from starloom.operators.keys import materialize
 
 
 def pick_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -41,12 +41,12 @@ def update_matched(
     :func:`pick_one_per_key`).  ``when`` is an optional condition over the
     joined row, referring to new values as ``_new_<col>`` and stored values
     by their plain names.  Rows without a change, or failing ``when``, keep
-    their values.  With ``check_size`` the change rows are written first
-    and broadcast when their checked size allows, so a large target is
-    not shuffled for a small set of changes.
+    their values.  With ``check_size`` the change rows are written first, so
+    Spark knows their size in bytes and need not shuffle a large target for
+    a small set of changes.
     """
     if check_size:
-        changes = broadcast_if_small(changes, name="changes")
+        changes = materialize(changes, "changes")
     renamed = changes.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in changes.columns if c not in keys])
     joined = target.join(renamed.withColumn("_matched", F.lit(True)), list(keys), "left")
     apply = F.col("_matched").isNotNull() & (when if when is not None else F.lit(True))
@@ -66,15 +66,14 @@ def soft_delete(
 
     The vanished keys are found from the distinct keys of both sides first
     (aggregated before the shuffle); only that set, usually small, then
-    meets the fact rows, broadcast when its checked size allows, so the
-    whole fact is not shuffled.
+    meets the fact rows.  It is written first, so Spark knows its size.
     """
     vanished = (
         fact.select(key).distinct()
         .join(source_keys.select(key), key, "left_anti")
         .withColumn("_vanished", F.lit(True))
     )
-    joined = fact.join(broadcast_if_small(vanished, name="vanished_keys"), key, "left")
+    joined = fact.join(materialize(vanished, "vanished_keys"), key, "left")
     return joined.select(
         [
             F.when(F.col("_vanished").isNotNull(), F.lit(inactive)).otherwise(F.col(status_col)).alias(status_col)

@@ -11,19 +11,22 @@ ever overwrites a folder it still reads.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.operators.keys import max_key
+from starloom.operators.keys import materialize, max_key
 from starloom.plans import dimensions as dims
 from starloom.plans import facts
 from starloom.plans.audits import warehouse_quality_report
 from starloom.plans.setup import Namespaces, create_warehouse
-from starloom.plans.staging import STAGED_LEAD_COLUMNS, classify_leads, classify_log_lines, rows_where
+from starloom.plans.staging import STAGED_LEAD_COLUMNS, classify_leads, classify_log_lines
 from starloom.sources.tables import read_source_table
 
+# Table property that holds the extract day of the last published refresh.
+EXTRACT_PROPERTY = "starloom.extract_date"
 # Day key each fact is sorted by within its files.
 DAY_KEYS = {"fact_orders": "order_date", "fact_webvisits": "visit_date"}
 LOADED_TABLES = ["dim_companies", "dim_customer", "dim_products", "dim_marketinglead", "fact_orders", "fact_webvisits"]
@@ -36,6 +39,18 @@ def _current(spark: SparkSession, ns: Namespaces, name: str) -> DataFrame | None
     return table if max_key(table, key) > 0 else None
 
 
+def last_extract(spark: SparkSession, ns: Namespaces) -> str | None:
+    """The extract day of the last published refresh, None before the first."""
+    properties = spark.sql(f"SHOW TBLPROPERTIES {ns.warehouse}.fact_orders").collect()
+    return {r["key"]: r["value"] for r in properties}.get(EXTRACT_PROPERTY)
+
+
+def too_wide(df: DataFrame) -> Column:
+    """Whether a text of the row exceeds its declared width in the warehouse."""
+    known = [(c, n) for c, n in schemas.WAREHOUSE_WIDTHS.items() if c in df.columns]
+    return reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in known], F.lit(False))
+
+
 def refresh_warehouse(
     spark: SparkSession,
     source_dir: str,
@@ -53,11 +68,13 @@ def refresh_warehouse(
     Leads and log lines are staged once per run into the staging tables,
     rejected rows appended to ``<root>/quarantine`` with the run id.
     With ``on_error='raise'`` any rejected row stops the refresh before
-    anything is written.  Orders come from the extract of ``extract_date``
+    anything is written.  So are source rows with a text wider than its column
+    in the warehouse.  Orders come from the extract of ``extract_date``
     (default: the latest).  Visits: ``late='drop'`` adds customer-days not
     loaded before and drops later hits for loaded ones; ``late='recount'``
-    recounts every hit staged so far, keeping the stored visit keys.  Returns one row per loaded table: its rows, its quality
-    violations and whether this run published it.
+    recounts every hit staged so far, keeping the stored visit keys.  Returns
+    one row per loaded table: its rows, the source rows quarantined for it, its
+    quality violations and whether this run published it.
     """
     create_warehouse(spark, root, ns)
     src = {n: read_source_table(spark, source_dir, n) for n in schemas.SOURCES}
@@ -67,10 +84,14 @@ def refresh_warehouse(
     run_id = uuid.uuid4().hex
     quarantine = f"{root.rstrip('/')}/quarantine"
     leads = classify_leads(src["marketing_leads"])
-    classified = classify_log_lines(src["access_log"]).withColumnRenamed("host", "remote_host")
+    leads = leads.withColumn("reject_reason", F.coalesce("reject_reason", F.when(too_wide(leads), F.lit("text too wide"))))
+    parsed = classify_log_lines(src["access_log"]).withColumnRenamed("host", "remote_host")
+    # Parsed once and written; the hits and the rejected lines are read from there.
+    reason = F.when(~F.col("valid"), F.lit("malformed line")).when(too_wide(parsed), F.lit("text too wide"))
+    classified = materialize(parsed.withColumn("reject_reason", reason), "classified_log")
     if on_error == "raise":
         bad_leads = leads.where(F.col("reject_reason").isNotNull()).limit(1).count()
-        bad_lines = rows_where(classified, ~F.col("valid"), ["file_name"]).limit(1).count()
+        bad_lines = classified.where("reject_reason is not null").limit(1).count()
         if bad_leads or bad_lines:
             raise ValueError("rejected lead rows or malformed log lines; nothing was written")
     elif on_error != "reject":
@@ -81,14 +102,21 @@ def refresh_warehouse(
     leads.where(F.col("reject_reason").isNotNull()).withColumn("run_id", F.lit(run_id)).write.mode(
         "append"
     ).parquet(f"{quarantine}/marketing_leads")
-    rows_where(classified, F.col("valid"), schemas.STG_WEBLOGS.fieldNames()).write.insertInto(
+    classified.where("reject_reason is null").select(schemas.STG_WEBLOGS.fieldNames()).write.insertInto(
         f"{ns.staging}.stg_weblogs", overwrite=True
     )
-    rows_where(
-        classified.withColumn("reject_reason", F.lit("malformed line")),
-        ~F.col("valid"),
-        ["file_name", "line_no", "line", "reject_reason"],
-    ).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{quarantine}/access_log")
+    classified.where("reject_reason is not null").select("file_name", "line_no", "line", "reject_reason").withColumn(
+        "run_id", F.lit(run_id)
+    ).write.mode("append").parquet(f"{quarantine}/access_log")
+    quarantined = {
+        "dim_marketinglead": leads.where("reject_reason is not null").count(),
+        "fact_webvisits": classified.where("reject_reason is not null").count(),
+    }
+    for name, table in (("companies", "dim_companies"), ("customers", "dim_customer"), ("products", "dim_products")):
+        bad = src[name].where(too_wide(src[name])).withColumn("reject_reason", F.lit("text too wide"))
+        bad.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{quarantine}/{name}")
+        quarantined[table] = bad.count()
+        src[name] = src[name].where(~too_wide(src[name]))
     # Each input row is staged once per run; the loads read the staged copies.
     staged_leads = spark.table(f"{ns.staging}.stg_marketinglead")
     staged_hits = spark.table(f"{ns.staging}.stg_weblogs")
@@ -129,7 +157,7 @@ def refresh_warehouse(
             out = out.sortWithinPartitions(DAY_KEYS[name])
         out.write.parquet(f"{run_dir}/{name}")
         written[name] = spark.read.schema(schemas.WAREHOUSE[name]).parquet(f"{run_dir}/{name}")
-    report = warehouse_quality_report(written)
+    report = materialize(warehouse_quality_report(written), "quality_report")
     violations = {r["table_name"]: r["v"] for r in report.groupBy("table_name").agg(F.sum("violations").alias("v")).collect()}
     publish = sum(violations.values()) == 0
     report.withColumn("run", F.lit(run_dir)).write.mode("append").parquet(f"{root.rstrip('/')}/quality_reports")
@@ -137,5 +165,11 @@ def refresh_warehouse(
         for name in LOADED_TABLES:
             spark.sql(f"ALTER TABLE {ns.warehouse}.{name} SET LOCATION '{run_dir}/{name}'")
             spark.sql(f"REFRESH TABLE {ns.warehouse}.{name}")
-    rows = [(name, written[name].count(), int(violations.get(name, 0)), publish) for name in LOADED_TABLES]
-    return spark.createDataFrame(rows, "table_name string, rows bigint, violations bigint, published boolean")
+        spark.sql(f"ALTER TABLE {ns.warehouse}.fact_orders SET TBLPROPERTIES ('{EXTRACT_PROPERTY}' = '{extract_date}')")
+    rows = [
+        (name, written[name].count(), quarantined.get(name, 0), int(violations.get(name, 0)), publish)
+        for name in LOADED_TABLES
+    ]
+    return spark.createDataFrame(
+        rows, "table_name string, rows bigint, quarantined bigint, violations bigint, published boolean"
+    )

@@ -161,13 +161,13 @@ def approx_order_value_quantiles(
     """Approximate quantiles of order value per order year.
 
     An order's value sums its priced lines; its year is that of its least
-    stored order day.  ``percentile_approx`` keeps a bounded sketch per year,
+    stored order day over all lines, priced or not.  ``percentile_approx`` keeps a bounded sketch per year,
     so a year with many orders never gathers them in one task.
     """
     orders = (
-        fact_orders.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
-        .groupBy("order_id")
+        fact_orders.groupBy("order_id")
         .agg(revenue().alias("order_value"), F.min("order_date").alias("first_day"))
+        .where("order_value is not null")
         .select((F.col("first_day") / 10000).cast("int").alias("order_year"), "order_value")
     )
     per_year = orders.groupBy("order_year").agg(

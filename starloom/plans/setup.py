@@ -90,9 +90,11 @@ def report_views_sql(ns: Namespaces = Namespaces()) -> dict[str, str]:
         "most_popular_devices": f"""
             SELECT CAST(ROW_NUMBER() OVER (ORDER BY visits DESC, device ASC NULLS LAST) AS INT) AS rank_no,
                    device, visits
-            FROM (SELECT device, SUM(no_visits) AS visits FROM {dw}.fact_webvisits GROUP BY device)
-            ORDER BY visits DESC, device ASC NULLS LAST
-            LIMIT 5""",
+            FROM (
+              SELECT device, SUM(no_visits) AS visits FROM {dw}.fact_webvisits GROUP BY device
+              ORDER BY visits DESC, device ASC NULLS LAST
+              LIMIT 5
+            )""",
         "top_products_in_top_country": f"""
             WITH top AS (
               SELECT lower(rtrim(c.country)) AS country_key, SUM(v.no_visits) AS visits
@@ -109,9 +111,9 @@ def report_views_sql(ns: Namespaces = Namespaces()) -> dict[str, str]:
               JOIN {dw}.dim_customer c ON f.sk_customer = c.sk_customer
               JOIN top t ON lower(rtrim(c.country)) = t.country_key
               GROUP BY f.product_id
-            )
-            ORDER BY qty_ordered DESC NULLS LAST, product_id
-            LIMIT 100""",
+              ORDER BY qty_ordered DESC NULLS LAST, product_id
+              LIMIT 100
+            )""",
     }
 
 

@@ -63,7 +63,7 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` has ``file_name``, ``line_no`` and ``line``.  A line is valid
     when it matches the combined format and its time parses; fields of an
-    invalid line are NULL.
+    invalid line are NULL, and so is a byte count beyond 64 bits.
     """
     # The field array is computed once in its own projection; the items are
     # then read from that column, so the regex runs once per line.
@@ -87,7 +87,7 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
         zone_offset_minutes(F.col("_zone")).alias("zone_offset_minutes"),
         F.col("_request").alias("request"),
         F.col("_status_text").cast("int").alias("status"),
-        F.when(F.col("_bytes_text") != "-", F.col("_bytes_text")).cast("long").alias("bytes"),
+        F.when(F.col("_bytes_text") != "-", F.col("_bytes_text")).try_cast("long").alias("bytes"),
         F.col("_referer").alias("referer"),
         F.col("_user_agent").alias("user_agent"),
     )

@@ -107,9 +107,9 @@ def log_file_audit(classified: DataFrame) -> DataFrame:
     """Per log file: lines, invalid lines, late and early lines, event-time span.
 
     The file's day is the yyyyMMdd in its name; late lines fall before it,
-    early lines after it (by UTC day).
+    early lines after it (by UTC day).  A name without a date has neither.
     """
-    file_day = F.to_date(F.regexp_extract("file_name", r"(\d{8})", 1), "yyyyMMdd")
+    file_day = F.try_to_date(F.regexp_extract("file_name", r"(\d{8})", 1), "yyyyMMdd")
     day = utc_day("received_at")
     valid = F.col("valid")
     return classified.select("file_name", "valid", "received_at", file_day.alias("_file_day"), day.alias("_day")).groupBy(

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.config import apply_session_defaults, spread_over_cores
+from starloom.config import apply_session_defaults
 from starloom.operators.keys import materialize
 from starloom.plans import dimensions as dims
 from starloom.plans import facts
@@ -67,7 +67,7 @@ class WarehouseBuild:
     @cached_property
     def classified_log(self) -> DataFrame:
         """Every log line with its fields and validity; raw text kept for bad lines."""
-        classified = classify_log_lines(spread_over_cores(self.source("access_log")))
+        classified = classify_log_lines(self.source("access_log"))
         return materialize(classified.withColumn("line", F.when(~F.col("valid"), F.col("line"))))
 
     @cached_property
@@ -156,9 +156,20 @@ class WarehouseBuild:
 _BUILDS: dict[tuple, WarehouseBuild] = {}
 
 
+def _source_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Name, size and time of every file of the source tables."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(source_dir)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for table in system.listStatus(path):
+        for file in system.listStatus(table.getPath()) if table.isDirectory() else [table]:
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def warehouse(spark: SparkSession, source_dir: str) -> WarehouseBuild:
-    """The warehouse of a source folder, built once per Spark application."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    """The warehouse of a source folder, built once per Spark application and state of the sources."""
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), _source_state(spark, source_dir))
     build = _BUILDS.get(key)
     if build is None:
         build = _BUILDS[key] = WarehouseBuild(spark, source_dir)

@@ -47,9 +47,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
     ``lines`` must come straight from a text scan with ``file_name``,
     ``file_path``, ``block_start`` and ``pos`` columns, where ``pos`` is
     ``monotonically_increasing_id()`` taken on the scan, so it grows in file
-    order within each split.  A log file may be stored as several part files
-    whose names sort in line order.  A line's number is the number of lines
-    in earlier splits of the same log file plus its place in its own split.
+    order within each split.  A part of a log file written by
+    :func:`write_log_lines` names its first line in its path, so it is
+    numbered without the others.  A line's number follows from that, the
+    lines in earlier splits of the part and its place in its own split.
     Only one row per split is aggregated; no file is gathered in one task.
     """
     split_key = ["file_name", "file_path", "block_start"]
@@ -57,16 +58,18 @@ def number_lines(lines: DataFrame) -> DataFrame:
         F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n")
     )
     before = (
-        Window.partitionBy("file_name")
+        Window.partitionBy("file_name", "first_line")
         .orderBy("file_path", "block_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    named = F.nullif(F.regexp_extract("file_path", r"/first_line=(\d+)/", 1), F.lit(""))
+    splits = splits.withColumn("first_line", F.coalesce(named.cast("long"), F.lit(1)))
     splits = splits.withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
     return lines.join(
-        splits.select(*split_key, "first_pos", "lines_before"), split_key
+        splits.select(*split_key, "first_pos", "first_line", "lines_before"), split_key
     ).select(
         "file_name",
-        (F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1).cast("long").alias("line_no"),
+        (F.col("first_line") + F.col("lines_before") + F.col("pos") - F.col("first_pos")).cast("long").alias("line_no"),
         F.col("value").alias("line"),
     )
 
@@ -78,7 +81,7 @@ def log_file_name(path: Column) -> Column:
     files below ``file_name=<name>/``; otherwise the file's own name is the
     log file name.
     """
-    partitioned = F.regexp_extract(path, r"file_name=([^/]+)/[^/]+$", 1)
+    partitioned = F.regexp_extract(path, r"/file_name=([^/]+)/(?:first_line=\d+/)?[^/]+$", 1)
     return F.when(partitioned != "", partitioned).otherwise(F.regexp_extract(path, r"([^/]+)$", 1))
 
 
@@ -103,19 +106,20 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_log_lines(lines: DataFrame, folder: str, lines_per_part: int = 1_000_000) -> None:
-    """Append lines as text, one sub-folder ``file_name=<name>`` per log file.
+    """Append lines as text, in sub-folders ``file_name=<name>/first_line=<number>``.
 
-    ``lines`` has ``file_name``, ``line_no`` and ``line``.  Rows are range
-    partitioned on (file_name, line_no) and sorted, so a large log file is
-    written by several tasks as part files whose names sort in line order,
-    and :func:`read_log_lines` numbers them back as given.
+    ``lines`` has ``file_name``, ``line_no`` and ``line``.  Each stretch of
+    ``lines_per_part`` lines is written by one task as one file, so a large
+    log file is spread over several, and :func:`read_log_lines` numbers them
+    back as given, together or one at a time.
     """
-    parts = max(1, -(-lines.count() // lines_per_part))
+    first = (F.floor((F.col("line_no") - 1) / lines_per_part) * lines_per_part + 1).cast("long")
     (
-        lines.repartitionByRange(parts, "file_name", "line_no")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line")
+        lines.withColumn("first_line", first)
+        .repartition("file_name", "first_line")
+        .sortWithinPartitions("file_name", "first_line", "line_no")
+        .select("file_name", "first_line", "line")
         .write.mode("append")
-        .partitionBy("file_name")
+        .partitionBy("file_name", "first_line")
         .text(folder)
     )

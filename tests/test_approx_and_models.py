@@ -45,9 +45,9 @@ def test_quantiles_are_order_values_of_the_right_rank(spark, data_dir, folder):
     source_dir = f"{data_dir}/{folder}"
     fact = warehouse(spark, source_dir).fact_orders
     values = (
-        fact.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
-        .groupBy("order_id")
+        fact.groupBy("order_id")
         .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("v"), F.min("order_date").alias("d"))
+        .where("v is not null")
         .select((F.col("d") / 10000).cast("int").alias("y"), "v")
         .collect()
     )

@@ -122,3 +122,17 @@ def test_render_round_trip(spark):
     got = {r["line_no"]: r["line"] for r in rendered.collect()}
     assert got[1] == LINES[0] and got[3] == LINES[2]
     assert got[2] == LINES[1].replace(" 0000]", " +0000]")
+
+
+def test_odd_log_lines_neither_pass_nor_stop_a_job(spark):
+    from starloom.plans.staging import classify_log_lines
+    from starloom.plans.traffic import log_file_audit
+
+    # Made-up lines: one ends in a carriage return, one has 20 digits of bytes.
+    line = '10.0.0.1 - ana [01/Nov/2025:01:00:00 +0000] "GET / HTTP/1.1" 200 {} "-" "agent"'
+    lines = [("no-date.log", 1, line.format(5) + "\r"), ("access-99999999.log", 1, line.format("9" * 20))]
+    classified = classify_log_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    assert {r.file_name: (r.valid, r.bytes) for r in classified.collect()} == {
+        "no-date.log": (False, None), "access-99999999.log": (True, None),
+    }
+    assert log_file_audit(classified).count() == 2

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from starloom import schemas
+from starloom import jobs, schemas
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.plans import dimensions as dims
 from starloom.plans import facts
@@ -257,3 +257,11 @@ def test_cascades(spark):
     mapping = spark.createDataFrame([(10, 12)], "sk_customer bigint, new_key bigint")
     moved = {r["sk"]: r["sk_customer"] for r in cascade_rekey(fact, mapping, "sk_customer").collect()}
     assert moved == {1: 12, 2: 11, 3: 12, 4: None}
+
+
+def test_refreshes_build_on_each_other(spark, data_dir):
+    source_dir = f"{data_dir}/sf0.001"
+    first = jobs.refresh_warehouse(spark, source_dir).collect()
+    assert all(r.published and r.violations == 0 for r in first)
+    again = jobs.refresh_warehouse(spark, source_dir).collect()
+    assert [(r.table_name, r.rows, r.published) for r in again] == [(r.table_name, r.rows, True) for r in first]

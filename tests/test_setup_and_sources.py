@@ -110,7 +110,7 @@ def test_refresh_publishes_clean_runs_and_reruns_change_nothing(spark, scratch):
     assert spark.table(f"{ns.warehouse}.most_popular_devices").first()["device"] == "X11"
 
 
-def test_refresh_refuses_to_publish_with_violations(spark, scratch):
+def test_refresh_quarantines_rows_that_are_too_wide(spark, scratch):
     ns = _namespaces()
     src = os.path.join(scratch, "src")
     _write_sources(spark, src)
@@ -120,7 +120,23 @@ def test_refresh_refuses_to_publish_with_violations(spark, scratch):
     root = os.path.join(scratch, "wh")
     setup_warehouse(spark, root, build_dim_date(spark), ns)
     summary = {r["table_name"]: r for r in refresh_warehouse(spark, src, root, ns=ns).collect()}
-    assert summary["dim_customer"]["violations"] == 1
+    assert summary["dim_customer"]["quarantined"] == 1
+    assert all(r["published"] for r in summary.values())
+    assert spark.table(f"{ns.warehouse}.dim_customer").count() == 0
+    assert spark.read.parquet(f"{root}/quarantine/customers").count() == 1
+
+
+def test_refresh_refuses_to_publish_with_violations(spark, scratch):
+    ns = _namespaces()
+    src = os.path.join(scratch, "src")
+    _write_sources(spark, src)
+    root = os.path.join(scratch, "wh")
+    setup_warehouse(spark, root, build_dim_date(spark), ns)
+    # Two stored companies share a surrogate key.
+    twice = spark.createDataFrame([(1, 901, "A", "Supplier"), (1, 902, "B", "Supplier")], schemas.DIM_COMPANIES)
+    twice.write.insertInto(f"{ns.warehouse}.dim_companies")
+    summary = {r["table_name"]: r for r in refresh_warehouse(spark, src, root, ns=ns).collect()}
+    assert summary["dim_companies"]["violations"] >= 1
     assert not any(r["published"] for r in summary.values())
     assert spark.table(f"{ns.warehouse}.dim_customer").count() == 0
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom import schemas, streaming
 from starloom.plans.dimensions import load_dim_companies, load_dim_customer
 from starloom.plans.staging import stage_weblogs
-from starloom.sources.files import read_log_lines
+from starloom.sources.files import read_log_lines, write_log_lines
 
 
 def _write(folder, name, lines):
@@ -49,6 +49,15 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, scratch):
     assert [(r["file_name"], r["line_no"]) for r in bad] == [("access-20251101-web00.log", 3)]
 
 
+def test_parts_of_a_log_file_are_numbered_one_at_a_time(spark, scratch):
+    logs, staged, quarantine, ckpt = (os.path.join(scratch, n) for n in ("logs", "staged", "quarantine", "ckpt"))
+    lines = [("access-20251101-web00.log", i + 1, _hit("ana", 1, i % 24)) for i in range(40)]
+    write_log_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"), logs, lines_per_part=9)
+    streaming.ingest_new_logs(spark, logs, staged, quarantine, ckpt, files_per_batch=1).awaitTermination()
+    got = streaming.read_batches(spark, staged, schemas.STG_WEBLOGS).select("line_no", F.hour("received_at")).collect()
+    assert sorted(map(tuple, got)) == [(i + 1, i % 24) for i in range(40)]
+
+
 def test_running_counts_survive_restarts(spark, scratch):
     logs, out, ckpt, dev_out, dev_ckpt = (
         os.path.join(scratch, n) for n in ("logs", "out", "ckpt", "dev_out", "dev_ckpt")
