@@ -21,7 +21,7 @@ from starloom.config import apply_session_defaults, checkpoint_root
 from starloom.operators.keys import assign_surrogate_keys, materialize
 from starloom.plans import refresh
 from starloom.plans.setup import Namespaces, days_outside_calendar, setup_warehouse
-from starloom.plans import audits, reports, traffic
+from starloom.plans import audits, cascades, networks, reports, sessions, traffic
 from starloom.plans import dimensions as dims
 from starloom.plans import facts
 from starloom.plans.warehouse import OrderLoadOptions, warehouse
@@ -217,6 +217,16 @@ def order_line_changes(
     return audits.order_line_changes(w.source("order_lines"), previous, current)
 
 
+def unloaded_order_lines(spark: SparkSession, source_dir: str, extract: str = CURRENT_EXTRACT) -> DataFrame:
+    """Order lines of an extract that never reach the order fact, and why."""
+    w = _w(spark, source_dir)
+    of_day = F.col("extract_date") == F.lit(extract).cast("date")
+    return audits.unloaded_order_lines(
+        w.source("order_headers").where(of_day), w.source("order_lines").where(of_day),
+        w.source("customers"), w.source("products"), w.dim_customer, w.dim_products,
+    )
+
+
 # ------------------------------------------------------------------ reports
 
 
@@ -347,6 +357,22 @@ def sales_by_lead_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_by_lead_campaign(w.dim_marketinglead, w.fact_orders)
 
 
+def sales_by_campaign_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of each campaign's converted customers, per order month."""
+    w = _w(spark, source_dir)
+    return reports.sales_by_campaign_month(w.dim_marketinglead, w.fact_orders)
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again, by months later."""
+    return reports.customer_retention(_w(spark, source_dir).fact_orders)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products in the same orders, with their lift over chance."""
+    return reports.products_bought_together(_w(spark, source_dir).fact_orders)
+
+
 def approx_distinct_orders_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue with an estimated count of distinct orders."""
     return reports.approx_distinct_orders_by_month(_w(spark, source_dir).fact_orders)
@@ -400,6 +426,18 @@ def approx_top_user_agents(spark: SparkSession, source_dir: str) -> DataFrame:
     return traffic.approx_top_user_agents(_w(spark, source_dir).parsed_log, 0.01)
 
 
+def web_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions of every web visitor, ended by a pause of over 30 minutes."""
+    return sessions.web_sessions(_w(spark, source_dir).parsed_log)
+
+
+def host_country_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits from networks of another country than the customer's."""
+    w = _w(spark, source_dir)
+    lookup = read_source_table(spark, source_dir, "host_networks")
+    return networks.host_country_mismatch(w.fact_webvisits, w.dim_customer, lookup)
+
+
 # ------------------------------------------------------------------- audits
 
 
@@ -450,24 +488,17 @@ def multi_supplier_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cascade_rekey_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order facts after merging each customer's dimension rows into its latest.
+    """Merge the versions of each customer and product, and carry the changed keys into both facts.
 
-    A renamed customer has several dimension rows; every fact row of the
-    older rows is carried over to the highest key of the same customer id,
-    as a cascading key update does.
+    Returns how many rows of each fact moved from which key to which.
     """
-    from starloom.operators.maintenance import cascade_rekey
-
     w = _w(spark, source_dir)
-    latest = w.dim_customer.groupBy("customer_id").agg(F.max("sk_customer").alias("new_key"))
-    mapping = w.dim_customer.join(latest, "customer_id").where(F.col("sk_customer") != F.col("new_key")).select(
-        "sk_customer", "new_key"
-    )
-    return cascade_rekey(w.fact_orders, mapping, "sk_customer", "new_key")
+    tables = cascades.Sales(w.dim_products, w.dim_customer, w.fact_orders, w.fact_webvisits)
+    return cascades.merge_versions(tables)[1]
 
 
 def lead_conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Conversion scores of unconverted leads from a model fitted on all leads."""
+    """Conversion scores of unconverted leads, each from a model fitted on other people."""
     from starloom.plans.propensity import lead_conversion_propensity as fit_and_score
 
     return fit_and_score(_w(spark, source_dir).dim_marketinglead)

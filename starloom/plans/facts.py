@@ -6,14 +6,14 @@ Inactive for good, then refresh the values of edited lines.  Order and edit
 dates move ``year_shift`` years forward and are stored as yyyyMMdd keys.
 
 Web visits.  Hits are counted per customer, host, agent and UTC day.  Hits
-are pre-aggregated per username before the customer join, so a heavy
-integration account that sends a large share of all hits becomes a handful
-of rows per day before any shuffle on the customer key.
+are pre-aggregated per username before the customer join, so repeated hits
+of a heavy integration account are counted before any shuffle on the
+customer key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, latest_edit, parse_day_first, shift_years
@@ -213,22 +213,18 @@ def daily_visit_counts(staged_hits: DataFrame, late: str = "drop") -> DataFrame:
     ``late='drop'`` reproduces loads run once per log file in file-name
     order: a user-day counts only the hits of the first file that holds it,
     and later hits of that day are dropped.  ``late='recount'`` counts every
-    hit.  Counts are first taken per file, so the window that finds a
-    user-day's first file runs over aggregated rows.
+    hit.  The first file of a user-day is found by an aggregation and joined
+    back, so a user with most of a day's hits never fills one task.
     """
-    per_file = attributable_hits(staged_hits).groupBy(
-        "user_key", "remote_host", "user_agent", "visit_date", "file_name"
-    ).agg(F.count(F.lit(1)).alias("hits"))
-    if late == "drop":
-        user_day = Window.partitionBy("user_key", "visit_date")
-        per_file = per_file.withColumn("_first_file", F.min("file_name").over(user_day)).where(
-            F.col("file_name") == F.col("_first_file")
-        )
-    elif late != "recount":
+    group = ["user_key", "remote_host", "user_agent", "visit_date"]
+    hits = attributable_hits(staged_hits)
+    if late == "recount":
+        return hits.groupBy(*group).agg(F.count(F.lit(1)).alias("no_visits"))
+    if late != "drop":
         raise ValueError(f"late must be 'drop' or 'recount', not {late!r}")
-    return per_file.groupBy("user_key", "remote_host", "user_agent", "visit_date").agg(
-        F.sum("hits").alias("no_visits")
-    )
+    per_file = hits.groupBy(*group, "file_name").agg(F.count(F.lit(1)).alias("no_visits"))
+    first_files = hits.groupBy("user_key", "visit_date").agg(F.min("file_name").alias("file_name"))
+    return per_file.join(first_files, ["user_key", "visit_date", "file_name"]).select(*group, "no_visits")
 
 
 def visit_rows(counts: DataFrame, dim_customer: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 A logistic regression (Spark ML, trained across the cluster) learns from
 the lead dimension which leads became customers, from the campaign, the
-document's letter prefix, the birth decade and whether a last name was
-given, and scores the leads that have not converted yet.
+birth decade and whether a last name was given, and scores the leads that
+have not converted yet.  The document is no input: how it is written tells
+who entered it, not who will buy.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -15,7 +18,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CATEGORICAL = ["campaign", "doc_prefix", "birth_decade"]
+from starloom.functions.text import text_key
+from starloom.operators.keys import materialize
+
+FOLDS = 2
+CATEGORICAL = ["campaign", "birth_decade"]
 
 
 def lead_features(dim_marketinglead: DataFrame) -> DataFrame:
@@ -24,12 +31,11 @@ def lead_features(dim_marketinglead: DataFrame) -> DataFrame:
         "sk_prospective_customer",
         "full_name",
         F.coalesce("campaign", F.lit("(none)")).alias("campaign"),
-        F.coalesce(
-            F.nullif(F.upper(F.regexp_extract("document", r"^([A-Za-z]*)", 1)), F.lit("")), F.lit("(none)")
-        ).alias("doc_prefix"),
         F.coalesce((F.floor(F.year("birth_date") / 10) * 10).cast("string"), F.lit("(none)")).alias("birth_decade"),
         F.col("last_name").isNotNull().cast("double").alias("has_last_name"),
         F.col("converted_user").cast("double").alias("converted"),
+        # All leads of one person fall in the same fold.
+        F.pmod(F.xxhash64(text_key("full_name"), text_key("document"), "birth_date"), F.lit(FOLDS)).alias("fold"),
     )
 
 
@@ -55,7 +61,10 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def lead_conversion_propensity(dim_marketinglead: DataFrame) -> DataFrame:
-    """Score the unconverted leads with a model fitted on all leads."""
-    features = lead_features(dim_marketinglead)
-    model = fit_propensity(features)
-    return score(model, features.where(F.col("converted") == 0.0)).drop("converted")
+    """Score each unconverted lead with a model fitted on other people's leads."""
+    features = materialize(lead_features(dim_marketinglead), "lead-features")
+    scored = [
+        score(fit_propensity(features.where(F.col("fold") != fold)), features.where((F.col("fold") == fold) & (F.col("converted") == 0)))
+        for fold in range(FOLDS)
+    ]
+    return reduce(DataFrame.union, scored).drop("converted")

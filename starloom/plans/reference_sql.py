@@ -496,6 +496,71 @@ FROM (SELECT DISTINCT campaign, sk_customer FROM dim_marketinglead WHERE convert
 LEFT JOIN fact_orders f ON f.sk_customer = r.sk_customer
 GROUP BY r.campaign"""
 
+SALES_BY_CAMPAIGN_MONTH_SQL = _with(DIMENSIONS_CTE, STAGED_LEADS_CTE, fact_orders_cte("header")) + f"""SELECT r.campaign,
+       CAST(f.order_date // 100 AS INTEGER) AS order_month, count(DISTINCT f.sk_customer) AS buyers,
+       count(DISTINCT f.order_id) AS no_orders, {REVENUE} AS sales_value
+FROM (SELECT DISTINCT campaign, sk_customer FROM dim_marketinglead WHERE converted_user) r
+JOIN fact_orders f ON f.sk_customer = r.sk_customer
+GROUP BY ALL"""
+
+CUSTOMER_RETENTION_SQL = ORDERS.rstrip("\n") + f""",
+dated AS MATERIALIZED (
+  SELECT customer_id, order_date // 100 AS month, quantity, unit_price,
+         min(order_date // 100) OVER (PARTITION BY customer_id) AS cohort
+  FROM fact_orders WHERE order_date IS NOT NULL),
+cohorts AS (SELECT cohort, count(DISTINCT customer_id) AS cohort_size FROM dated GROUP BY cohort)
+SELECT CAST(cohort AS INTEGER) AS cohort_month,
+       CAST((month // 100 - cohort // 100) * 12 + month % 100 - cohort % 100 AS INTEGER) AS months_later,
+       cohort_size, count(DISTINCT customer_id) AS buyers,
+       count(DISTINCT customer_id) / CAST(cohort_size AS DOUBLE) AS retention, {REVENUE} AS sales_value
+FROM dated JOIN cohorts USING (cohort)
+GROUP BY cohort, month, cohort_size"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = ORDERS.rstrip("\n") + """,
+baskets AS MATERIALIZED (SELECT DISTINCT order_id, product_id FROM fact_orders),
+held AS MATERIALIZED (SELECT product_id, count(*) AS orders FROM baskets GROUP BY product_id)
+SELECT p.a AS product_a, p.b AS product_b, p.both_held AS orders_both, x.orders AS orders_a, y.orders AS orders_b,
+       CAST(p.both_held AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM baskets)
+         / (CAST(x.orders AS DOUBLE) * y.orders) AS lift
+FROM (SELECT l.product_id AS a, r.product_id AS b, count(*) AS both_held
+      FROM baskets l JOIN baskets r ON l.order_id = r.order_id AND l.product_id < r.product_id
+      GROUP BY ALL) p
+JOIN held x ON x.product_id = p.a JOIN held y ON y.product_id = p.b"""
+
+UNLOADED_ORDER_LINES_SQL = _with(DIMENSIONS_CTE) + f"""SELECT * FROM (
+  SELECT order_line_id, order_id, product_id, supplier_cuit,
+         order_id NOT IN (SELECT order_id FROM day_headers) AS missing_header,
+         CASE WHEN order_id NOT IN (SELECT order_id FROM day_headers) THEN NULL
+              WHEN order_id IN (SELECT order_id FROM day_headers WHERE customer_id IN (SELECT customer_id FROM dim_customer)) THEN NULL
+              WHEN order_id IN (SELECT order_id FROM day_headers WHERE customer_id IN (SELECT customer_id FROM customers))
+              THEN 'company unknown' ELSE 'not in source' END AS customer_problem,
+         CASE WHEN supplier_cuit IS NULL THEN 'no supplier'
+              WHEN EXISTS (SELECT 1 FROM dim_products d WHERE d.product_id = l.product_id AND d.supplier_cuit = l.supplier_cuit) THEN NULL
+              WHEN EXISTS (SELECT 1 FROM products s WHERE s.product_id = l.product_id AND s.cuit = l.supplier_cuit)
+              THEN 'company unknown' ELSE 'not in source' END AS product_problem,
+         CAST(quantity * unit_price AS DECIMAL(38,2)) AS lost_value
+  FROM order_lines l WHERE extract_date = DATE '{CURRENT_EXTRACT}')
+WHERE missing_header OR customer_problem IS NOT NULL OR product_problem IS NOT NULL""".replace(
+    "day_headers", f"(SELECT order_id, customer_id FROM order_headers WHERE extract_date = DATE '{CURRENT_EXTRACT}')"
+)
+
+WEB_SESSIONS_SQL = LOG.rstrip("\n") + """,
+visits AS (
+  SELECT lower(remote_user) AS visitor, CASE WHEN remote_user = '-' THEN host END AS remote_host,
+         CASE WHEN remote_user = '-' THEN user_agent END AS agent, host, received_at, status
+  FROM parsed_log),
+breaks AS (
+  SELECT *, coalesce(received_at - lag(received_at) OVER (PARTITION BY visitor, remote_host, agent ORDER BY received_at)
+                     > INTERVAL 30 MINUTE, TRUE) AS opens
+  FROM visits),
+numbered AS (
+  SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY visitor, remote_host, agent ORDER BY received_at
+                                              RANGE UNBOUNDED PRECEDING) AS no
+  FROM breaks)
+SELECT visitor, remote_host, agent AS user_agent, min(received_at) AS started_at, max(received_at) AS ended_at,
+       count(*) AS hits, count(DISTINCT host) AS hosts, count(*) FILTER (WHERE status >= 400) AS failed_hits
+FROM numbered GROUP BY visitor, remote_host, agent, no"""
+
 HITS_BY_STATUS_CLASS_SQL = LOG + """SELECT p.status, s.status_description, s.status_type, p.hits,
        CAST(p.hits AS DOUBLE) / sum(p.hits) OVER () AS share
 FROM (SELECT status, count(*) AS hits FROM parsed_log GROUP BY status) p
@@ -762,6 +827,11 @@ BY_QUERY = {
     "dropped_late_visits": DROPPED_LATE_VISITS_SQL,
     "lead_conversion_by_campaign": LEAD_CONVERSION_BY_CAMPAIGN_SQL,
     "sales_by_lead_campaign": SALES_BY_LEAD_CAMPAIGN_SQL,
+    "sales_by_campaign_month": SALES_BY_CAMPAIGN_MONTH_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "unloaded_order_lines": UNLOADED_ORDER_LINES_SQL,
+    "web_sessions": WEB_SESSIONS_SQL,
     "hits_by_status_class": HITS_BY_STATUS_CLASS_SQL,
     "traffic_by_hour": TRAFFIC_BY_HOUR_SQL,
     "error_hits_by_day": ERROR_HITS_BY_DAY_SQL,

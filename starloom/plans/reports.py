@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key_to_date
 from starloom.functions.text import text_key
+from starloom.operators.keys import materialize
 
 REVENUE_TYPE = "decimal(38,2)"
 
@@ -368,6 +369,90 @@ def sales_by_lead_campaign(dim_marketinglead: DataFrame, fact_orders: DataFrame)
     )
 
 
+def order_month(day_key: str = "order_date") -> Column:
+    """The yyyyMM month of a yyyyMMdd day key."""
+    return F.floor(F.col(day_key) / 100).cast("int")
+
+
+def sales_by_campaign_month(dim_marketinglead: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Revenue of the customers each campaign converted, per month of their orders.
+
+    Shows how long a campaign keeps paying off.  A customer reached by two
+    campaigns counts in both.  Order lines are summed per customer, month and
+    order before they meet the campaigns.
+    """
+    reached = (
+        dim_marketinglead.where(F.col("converted_user") & F.col("sk_customer").isNotNull())
+        .select("campaign", "sk_customer")
+        .distinct()
+    )
+    orders = fact_orders.groupBy("sk_customer", order_month().alias("order_month"), "order_id").agg(
+        revenue().alias("value")
+    )
+    return reached.join(orders, "sk_customer").groupBy("campaign", "order_month").agg(
+        F.count_distinct("sk_customer").alias("buyers"),
+        F.count_distinct("order_id").alias("no_orders"),
+        F.sum("value").cast(REVENUE_TYPE).alias("sales_value"),
+    )
+
+
+def customer_retention(fact_orders: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order again later, and for how much.
+
+    Lines become one row per customer and month first, so the window that
+    finds a customer's first month sees months, not lines.  Lines without an
+    order day belong to no month and are left out.
+    """
+    months = (
+        fact_orders.where(F.col("order_date").isNotNull())
+        .groupBy("customer_id", order_month().alias("month"))
+        .agg(revenue().alias("value"))
+    )
+    first = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+
+    def number(month: str) -> Column:
+        return F.floor(F.col(month) / 100) * 12 + F.col(month) % 100
+
+    later = (number("month") - number("cohort_month")).cast("int")
+    per_month = first.groupBy("cohort_month", later.alias("months_later")).agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("value").cast(REVENUE_TYPE).alias("sales_value")
+    )
+    # Every customer of a cohort buys in its first month.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
+    return per_month.withColumn("cohort_size", size).select(
+        "cohort_month", "months_later", "cohort_size", "buyers",
+        (F.col("buyers") / F.col("cohort_size")).alias("retention"), "sales_value",
+    )
+
+
+def products_bought_together(fact_orders: DataFrame) -> DataFrame:
+    """Pairs of products held by the same order, and their lift over chance.
+
+    Repeated lines of a product count once per order.  Lift is the share of
+    orders with both products over the share expected if they were
+    independent.
+    """
+    baskets = materialize(fact_orders.select("order_id", "product_id").distinct(), "baskets")
+    held = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    left = baskets.select("order_id", F.col("product_id").alias("product_a"))
+    right = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = (
+        left.join(right, "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_both"))
+    )
+    all_orders = baskets.agg(F.count_distinct("order_id")).first()[0]
+    counted = pairs.join(held.toDF("product_a", "orders_a"), "product_a").join(
+        held.toDF("product_b", "orders_b"), "product_b"
+    )
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return counted.select(
+        "product_a", "product_b", "orders_both", "orders_a", "orders_b",
+        (F.col("orders_both") * F.lit(float(all_orders)) / chance).alias("lift"),
+    )
+
+
 def visit_to_order_lag(fact_webvisits: DataFrame, fact_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Per visiting customer: first visit day, first order day on or after it, days between.
 

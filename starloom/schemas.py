@@ -48,6 +48,10 @@ SOURCES = {
     "access_log": ACCESS_LOG,
     "http_status": HTTP_STATUS,
 }
+# Lookups that only single reports read.
+LOOKUPS = {
+    "host_networks": _schema(("network", _S), ("country", _S), ("first_day", _D), ("last_day", _D)),
+}
 
 # Staging.
 STG_MARKETINGLEAD = _schema(

@@ -15,7 +15,7 @@ def read_source_table(spark: SparkSession, source_dir: str, name: str) -> DataFr
     a narrower integer or a different column order still reads the same.
     Casting after the scan keeps projection and filter pushdown intact.
     """
-    schema = schemas.SOURCES[name]
+    schema = (schemas.SOURCES | schemas.LOOKUPS)[name]
     df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 

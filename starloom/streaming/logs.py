@@ -110,8 +110,8 @@ def ingest_new_logs(
     return writer.start()
 
 
-def _attributed_hits(spark: SparkSession, log_dir: str, dim_customer: DataFrame, files_per_batch: int | None) -> DataFrame:
-    """Valid hits of the stream joined to every customer row with their username key."""
+def _named_hits(spark: SparkSession, log_dir: str, files_per_batch: int | None) -> DataFrame:
+    """Valid hits of named users in the stream, with their username key and device."""
     text = _log_stream(spark, log_dir, files_per_batch)
     lines = text.select(
         log_file_name(F.col("_metadata.file_path")).alias("file_name"),
@@ -119,13 +119,15 @@ def _attributed_hits(spark: SparkSession, log_dir: str, dim_customer: DataFrame,
         F.col("value").alias("line"),
     )
     hits = rows_where(classify_log_lines(lines), F.col("valid"), ["remote_user", "received_at", "user_agent"])
-    # A fixed snapshot of the static side, written once when the query starts.
-    customers = materialize(
-        dim_customer.where(F.col("username").isNotNull()).select("sk_customer", text_key("username").alias("user_key")),
-        "stream_customers",
+    return hits.where(F.col("remote_user") != "-").select(
+        text_key("remote_user").alias("user_key"), "received_at", device_of("user_agent").alias("device")
     )
-    named = hits.where(F.col("remote_user") != "-").withColumn("user_key", text_key("remote_user"))
-    return named.join(customers, "user_key").withColumn("device", device_of("user_agent"))
+
+
+def _customers_by_user(dim_customer: DataFrame) -> DataFrame:
+    """A fixed snapshot of customer keys by username, written once when a query starts."""
+    named = dim_customer.where(F.col("username").isNotNull())
+    return materialize(named.select("sk_customer", text_key("username").alias("user_key")), "stream_customers")
 
 
 def _start_counts(
@@ -171,13 +173,14 @@ def stream_daily_visits(
     ``latest_counts(spark, out_dir, ["sk_customer", "visit_date", "device"])``.
     """
     _use_rocksdb_state(spark)
-    hits = _attributed_hits(spark, log_dir, dim_customer, files_per_batch)
+    hits = _named_hits(spark, log_dir, files_per_batch)
     if late_tolerance:
         hits = hits.withWatermark("received_at", late_tolerance)
-    counts = hits.groupBy("sk_customer", F.window("received_at", "1 day").alias("day"), "device").agg(
+    # Counted per username first, so only changed totals meet the customers.
+    counts = hits.groupBy("user_key", F.window("received_at", "1 day").alias("day"), "device").agg(
         F.count(F.lit(1)).alias("hits")
     )
-    out = counts.select("sk_customer", utc_day(F.col("day.start")).alias("visit_date"), "device", "hits")
+    out = counts.join(_customers_by_user(dim_customer), "user_key").select("sk_customer", utc_day(F.col("day.start")).alias("visit_date"), "device", "hits")
     return _start_counts(out, out_dir, checkpoint_dir, available_now, state_partitions)
 
 
@@ -196,7 +199,7 @@ def stream_device_counts(
     Read the result with ``latest_counts(spark, out_dir, ["device"])``.
     """
     _use_rocksdb_state(spark)
-    hits = _attributed_hits(spark, log_dir, dim_customer, files_per_batch)
+    hits = _named_hits(spark, log_dir, files_per_batch).join(_customers_by_user(dim_customer), "user_key")
     counts = hits.groupBy("device").agg(F.count(F.lit(1)).alias("visits"))
     return _start_counts(counts, out_dir, checkpoint_dir, available_now, state_partitions)
 

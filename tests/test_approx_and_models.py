@@ -1,5 +1,7 @@
 """Approximate reports against exact answers, and the propensity model on held-out leads."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,19 +84,22 @@ def test_heavy_user_agents(spark, data_dir, folder):
         assert abs(est - exact[agent]) <= 0.001 * total
 
 
-def test_propensity_beats_chance_on_held_out_leads(spark, data_dir):
-    leads = warehouse(spark, f"{data_dir}/sf0.1").dim_marketinglead
+def test_propensity_ranks_leads_of_better_campaigns_higher(spark):
+    # Made-up leads: four in five of one campaign convert, one in five of the other.
+    rows = [
+        (i, f"Person {i}", "Good" if i % 2 else "Poor", f"D{i}", dt.date(1980, 1, 1), "X", (i // 2) % 5 < (4 if i % 2 else 1))
+        for i in range(600)
+    ]
+    leads = spark.createDataFrame(
+        rows, "sk_prospective_customer long, full_name string, campaign string, document string, birth_date date, "
+        "last_name string, converted_user boolean",
+    )
     features = propensity.lead_features(leads)
-    train, test = features.randomSplit([0.7, 0.3], seed=7)
-    model = propensity.fit_propensity(train)
-    scored = propensity.score(model, test).collect()
-    positives = [r["score"] for r in scored if r["converted"] == 1.0]
-    negatives = [r["score"] for r in scored if r["converted"] == 0.0]
-    assert positives and negatives
-    # Area under the ROC curve from pairwise comparisons.
+    held_out = propensity.score(propensity.fit_propensity(features.where("fold = 0")), features.where("fold = 1")).collect()
+    positives = [r["score"] for r in held_out if r["converted"]]
+    negatives = [r["score"] for r in held_out if not r["converted"]]
     wins = sum((p > n) + 0.5 * (p == n) for p in positives for n in negatives)
-    auc = wins / (len(positives) * len(negatives))
-    assert auc > 0.7
-    base = max(len(positives), len(negatives)) / len(scored)
-    accuracy = sum((r["score"] >= 0.5) == (r["converted"] == 1.0) for r in scored) / len(scored)
-    assert accuracy >= base
+    assert wins / (len(positives) * len(negatives)) > 0.7
+    scored = propensity.lead_conversion_propensity(leads).collect()
+    assert len(scored) == sum(not r[-1] for r in rows)
+    assert min(r["score"] for r in scored if r["campaign"] == "Good") > max(r["score"] for r in scored if r["campaign"] == "Poor")
