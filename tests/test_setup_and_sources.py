@@ -64,7 +64,7 @@ def test_setup_is_safe_to_repeat(spark, scratch):
     assert {"dim_date", "fact_orders", "fact_webvisits", "sales_by_month_last_year",
             "most_popular_devices", "top_products_in_top_country"} <= tables
     assert spark.table(f"{ns.warehouse}.most_popular_devices").count() == 0
-    assert {r.tableName for r in spark.sql(f"SHOW TABLES IN {ns.staging}").collect()} == {"stg_marketinglead", "stg_weblogs"}
+    assert {r.tableName for r in spark.sql(f"SHOW TABLES IN {ns.staging}").collect() if not r.isTemporary} == {"stg_marketinglead", "stg_weblogs"}
 
 
 def _write_sources(spark, folder, extra_line=False, extra_log=()):
