@@ -35,12 +35,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Put the documents in an order that lifts small sources; all of them stay."""
-    return mixing.in_mix_order(mixing.mix_sources(docs, mixing.tempered_weights(docs))).select(docs.columns)
+    return mixing.in_mix_order(mixing.mix_sources(docs, mixing.tempered_weights(docs)).drop("on_target"))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Give every document its region, rack, shard and place in the shard."""
-    return sharding.shard_rows(docs, "doc_id", sharding.even_tree(24))
+    """Give every document its region, rack and shard, and its place there in the order of the mix."""
+    order = ["mix_block", "mix_row"]
+    return sharding.shard_rows(docs, "doc_id", sharding.even_tree(24), order=order).drop(*order)
 
 
 STAGES = [

@@ -78,10 +78,23 @@ def place_rows(df: DataFrame, key: str, tree: list[Shard], shard: str = "shard")
     )
 
 
-def shard_rows(df: DataFrame, key: str, tree: list[Shard], shard: str = "shard", slot: str = "slot") -> DataFrame:
+def shard_rows(
+    df: DataFrame,
+    key: str,
+    tree: list[Shard],
+    shard: str = "shard",
+    slot: str = "slot",
+    order: list[str] | None = None,
+    range_size: int = 1024,
+) -> DataFrame:
     """`place_rows`, and each row's gapless place ``slot`` in its shard, from 0.
 
-    Rows with equal or NULL keys get slots of their own.  An empty table
-    stays empty.
+    Slots follow the hash of the key, or the columns ``order``.  The first of
+    these holds whole numbers; rows are numbered in ranges of ``range_size``
+    of them.  Rows with equal or NULL keys get slots of their own.  An empty
+    table stays empty.
     """
-    return number_within(place_rows(df.drop(slot), key, tree, shard), shard, [F.col(key)], slot)
+    placed = place_rows(df.drop(slot), key, tree, shard)
+    if order is None:
+        return number_within(placed, shard, [F.col(key)], slot)
+    return number_within(placed, shard, [F.col(c) for c in order], slot, ranges=F.floor(F.col(order[0]) / range_size))

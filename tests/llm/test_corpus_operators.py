@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starloom.llm import decontamination, groups, mixing, sharding, similarity_join
 
 DOCS = "doc_id long, text string"
@@ -104,3 +105,19 @@ def test_every_source_stays_within_a_block_of_its_share(spark):
     on_target = Counter(r.source for r in rows if r.on_target)
     assert abs(on_target["a"] - on_target["b"]) <= 5 and on_target["b"] == 100
     assert mixing.mix_sources(docs.limit(0), {}).count() == 0
+
+
+def test_shards_read_by_slot_follow_the_mix(spark):
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 600, "small").otherwise("large").alias("source"))
+    mixed = corpus_pipeline.mix_by_weight(spark, docs, "")
+    sharded = corpus_pipeline.assign_shards(spark, mixed, "")
+    assert {"doc_id", "source", "shard", "slot"} <= set(sharded.columns) and "mix_block" not in sharded.columns
+    place = {r.doc_id: i for i, r in enumerate(mixed.orderBy("mix_block", "mix_row").collect())}
+    shards = defaultdict(list)
+    for row in sharded.orderBy("shard", "slot").collect():
+        assert row.slot == len(shards[row.shard])
+        shards[row.shard].append(row)
+    assert all([place[r.doc_id] for r in rows] == sorted(place[r.doc_id] for r in rows) for rows in shards.values())
+    # A tenth of the documents has a quarter of the weight while it lasts.
+    early = Counter(r.source for rows in shards.values() for r in rows[:60])
+    assert 0.2 < early["small"] / early.total() < 0.3
