@@ -2,9 +2,9 @@
 
 Both sides are turned into templates: numbers, names and units become typed
 placeholders.  Windows of template words are joined by hash.  Where an item
-and a document line up, each value of the item must stand for one value of
-the document throughout, and the other way round; otherwise the likeness is
-chance.
+and a document line up, a changed value of the item must stand for one value
+of the document throughout; windows with a value that does not are chance.
+Windows whose words and values are all the same count in any case.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.words import windows
@@ -140,6 +140,28 @@ def _hash_filter(item_windows: DataFrame, bits: int) -> np.ndarray:
     return out
 
 
+def _slots(item_values: str, doc_values: str) -> Column:
+    """Pairs of an item's value and the document's; a full name that ends in the item's name is the same."""
+
+    def pair(item: Column, doc: Column) -> Column:
+        same = F.endswith(doc, F.concat(F.lit(" "), item))
+        return F.struct(item.alias("item"), F.when(same, item).otherwise(doc).alias("doc"))
+
+    return F.zip_with(item_values, doc_values, pair)
+
+
+def _differs(slot: Column) -> Column:
+    return slot["item"] != slot["doc"]
+
+
+def _unclear_values(slots: Column) -> Column:
+    """The item's values that stand for several of the document, given distinct pairs."""
+    values = F.sort_array(slots["item"])
+    # Equal values are neighbours once sorted.
+    again = F.zip_with(values, F.slice(values, F.lit(2), F.size(values)), lambda a, b: F.when(a == b, a))
+    return F.array_distinct(F.filter(again, lambda v: v.isNotNull()))
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -170,20 +192,20 @@ def find_leaks(
     wanted = docs.sparkSession.sparkContext.broadcast(_hash_filter(known, how.filter_bits))
 
     held = _window_rows(docs, key, text, ("doc_at", "window", "doc_values"), [how.width, *short], wanted)
-    slots = F.arrays_zip("item_values", "doc_values")
     lined = (
         held.join(known, "window")
+        .withColumn("slots", _slots("item_values", "doc_values"))
         .groupBy(key, "item", (F.col("doc_at") - F.col("item_at")).alias("offset"))
-        .agg(F.count_distinct("item_at").alias("n"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
-    )
-    one_to_one = (F.size(F.array_distinct("slots.item_values")) == F.size("slots")) & (
-        F.size(F.array_distinct("slots.doc_values")) == F.size("slots")
+        .agg(F.collect_set(F.struct("item_at", "slots")).alias("windows"))
+        .withColumn("unclear", _unclear_values(F.array_distinct(F.flatten("windows.slots"))))
     )
-    changed = F.exists("slots", lambda s: s["item_values"] != s["doc_values"])
+    agrees = F.filter("windows", lambda w: ~F.exists(w["slots"], lambda s: _differs(s) & F.array_contains("unclear", s["item"])))
+    changed = F.exists("windows", lambda w: F.exists(w["slots"], _differs))
     return (
-        lined.where(one_to_one)
+        lined.select(key, "item", changed.alias("changed"), F.size(F.array_distinct(agrees["item_at"])).alias("n"))
+        .where("n > 0")
         .groupBy(key, "item")
-        .agg(F.sum("n").alias("n"), F.bool_or(changed).alias("changed"))
+        .agg(F.sum("n").alias("n"), F.bool_or("changed").alias("changed"))
         .join(counts, "item")
         .withColumn("share", F.least(F.lit(1.0), F.col("n") / F.col("n_windows")))
         .where(F.col("share") >= how.least_share)

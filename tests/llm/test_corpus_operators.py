@@ -66,6 +66,21 @@ def test_changed_questions_are_leaks_only_if_values_agree(spark):
     assert {3, 4, 5} <= {r.doc_id for r in left.collect()}
 
 
+def test_a_value_that_disagrees_removes_only_its_own_windows(spark):
+    items = spark.createDataFrame([
+        (1, "Tom Smith has a small shop by the old harbour and every morning Smith gives bread to the poor"),
+        (2, "A box holds 5 red balls and another box on the upper shelf of the same room holds 5 blue balls"),
+        (3, "A farmer owns 5 brown cows and also keeps 3 white goats behind the barn"),
+    ], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "we read that Tom Smith has a small shop by the old harbour and every morning Smith gives bread to the poor"),
+        (2, "A box holds 5 red balls and another box on the upper shelf of the same room holds 4 blue balls"),
+        (3, "A farmer owns 4 brown cows and also keeps 4 white goats behind the barn"),
+    ], DOCS)
+    found = {(r.doc_id, r.item_id): r.changed for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {(1, 1): False, (2, 2): True, (3, 3): True}
+
+
 def test_weights_move_rows_only_within_their_subtree(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("old").alias("rack"))
     tree = sharding.even_tree(24)
