@@ -10,17 +10,17 @@ Windows whose words and values are all the same count in any case.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.words import windows
+from starloom.operators.keys import materialize
 
 UNITS = frozenset(
     "% $ € £ mm cm m km in ft yd mi mg g kg t lb oz ml l s sec min h hr ms kb mb gb tb w kw v hz mph kph "
@@ -81,8 +81,8 @@ def template(text: str | None, words: _Words) -> tuple[np.ndarray, np.ndarray, l
     return codes[starts], starts, raw
 
 
-def _template_windows(text: str | None, words: _Words, widths: list[int], wanted: np.ndarray | None):
-    """Position, hash and placeholder values of each window that is half literal words or more."""
+def _text_windows(text: str | None, words: _Words, widths: list[int], wanted: np.ndarray | None = None):
+    """Position, width, hash and placeholder values of each window that is half literal words or more."""
     codes, starts, raw = template(text, words)
     literal = np.concatenate([[0], np.cumsum(codes > _FLAGS)])
     for width in widths:
@@ -94,35 +94,37 @@ def _template_windows(text: str | None, words: _Words, widths: list[int], wanted
             slots = [i for i in range(at, at + width) if codes[i] <= _FLAGS]
             ends = [starts[i + 1] if i + 1 < len(starts) else len(raw) for i in slots]
             values = [" ".join(raw[starts[i] : end]).strip(_EDGES).lower() for i, end in zip(slots, ends)]
-            yield int(at), int(found[at].astype(np.int64)), values
+            yield int(at), width, int(found[at].astype(np.int64)), values
 
 
-def _window_rows(
-    df: DataFrame, key: str, text: str, names: tuple[str, str, str], widths: list[int], wanted: Broadcast | None = None
-) -> DataFrame:
-    """A row for each template window, or for those that pass the filter ``wanted``.
+def _item_windows(text: str | None, words: _Words, width: int):
+    """The windows by which an item is known; one shorter than ``width`` is a single window."""
+    length = len(template(text, words)[0])
+    if length:
+        yield from _text_windows(text, words, [min(width, length)])
+
+
+def _window_rows(df: DataFrame, key: str, text: str, side: str, find: Callable[[str | None, _Words], Iterable[tuple]]) -> DataFrame:
+    """A row for each window that ``find`` gives for a text.
 
-    ``names`` are the columns for position, hash and placeholder values.
+    Position and placeholder values are named after the ``side``.
     """
     kind = df.schema[key].dataType.simpleString()
+    names = [f"{side}_at", "width", "window", f"{side}_values"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words()
         for batch in batches:
-            rows = [
-                (i, *window)
-                for i, value in enumerate(batch.column(1))
-                for window in _template_windows(value.as_py(), words, widths, wanted and wanted.value)
-            ]
-            of, at, hashes, values = zip(*rows) if rows else ((), (), (), ())
+            rows = [(i, *window) for i, value in enumerate(batch.column(1)) for window in find(value.as_py(), words)]
+            of, at, width, hashes, values = zip(*rows) if rows else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(of, pa.int32())), pa.array(at, pa.int32()), pa.array(hashes, pa.int64()),
-                 pa.array(values, pa.list_(pa.string()))],
+                [batch.column(0).take(pa.array(of, pa.int32())), pa.array(at, pa.int32()), pa.array(width, pa.int32()),
+                 pa.array(hashes, pa.int64()), pa.array(values, pa.list_(pa.string()))],
                 names=[key, *names],
             )
 
-    at, window, values = names
-    return df.select(key, text).mapInArrow(run, f"`{key}` {kind}, {at} int, {window} long, {values} array<string>")
+    at, width, window, values = names
+    return df.select(key, text).mapInArrow(run, f"`{key}` {kind}, {at} int, {width} int, {window} long, {values} array<string>")
 
 
 def _hash_filter(item_windows: DataFrame, bits: int) -> np.ndarray:
@@ -179,21 +181,16 @@ def find_leaks(
     once per key.  Columns other than keys and texts are not read.
     """
     items = items.select(F.col(item_key).alias("item"), F.col(text).alias("text")).where("item is not null")
-    sizes = items.select(F.least(F.lit(how.width), F.size(F.split(F.trim("text"), r"\s+"))).alias("n")).distinct()
-    short = sorted(r.n for r in sizes.collect() if r.n is not None and 0 < r.n < how.width)
-    names = ("item_at", "window", "item_values")
-    known = _window_rows(items, "item", "text", names, [how.width])
-    if short:
-        # Fewer words than a window: the whole item is one.
-        brief = items.where(F.size(F.split(F.trim("text"), r"\s+")) < how.width)
-        known = known.union(_window_rows(brief, "item", "text", names, short).where("item_at = 0"))
-    known = known.dropDuplicates(["item", "item_at", "window"])
-    counts = known.groupBy("item").agg(F.count_distinct("item_at").alias("n_windows"))
+    known = _window_rows(items, "item", "text", "item", lambda value, words: _item_windows(value, words, how.width))
+    known = materialize(known.dropDuplicates(["item", "item_at", "width", "window"]), "item-windows")
+    # At most one width for each length up to that of a window.
+    widths = sorted(r.width for r in known.select("width").distinct().collect())
+    counts = known.groupBy("item").agg(F.count_distinct("width", "item_at").alias("n_windows"))
     wanted = docs.sparkSession.sparkContext.broadcast(_hash_filter(known, how.filter_bits))
 
-    held = _window_rows(docs, key, text, ("doc_at", "window", "doc_values"), [how.width, *short], wanted)
+    held = _window_rows(docs, key, text, "doc", lambda value, words: _text_windows(value, words, widths, wanted.value))
     lined = (
-        held.join(known, "window")
+        held.join(known, ["width", "window"])
         .withColumn("slots", _slots("item_values", "doc_values"))
         .groupBy(key, "item", (F.col("doc_at") - F.col("item_at")).alias("offset"))
         .agg(F.collect_set(F.struct("item_at", "slots")).alias("windows"))

@@ -81,6 +81,12 @@ def test_a_value_that_disagrees_removes_only_its_own_windows(spark):
     assert found == {(1, 1): False, (2, 2): True, (3, 3): True}
 
 
+def test_short_items_are_found_only_as_a_whole(spark):
+    items = spark.createDataFrame([(1, ""), (2, "What is rust"), (3, "What is iron ore"), (4, " ")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "What a day"), (2, "What is rust, they asked"), (3, "What is iron")], DOCS)
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()] == [(2, 2)]
+
+
 def test_weights_move_rows_only_within_their_subtree(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("old").alias("rack"))
     tree = sharding.even_tree(24)
