@@ -61,8 +61,8 @@ class _Words(dict):
         return value
 
 
-def template(text: str | None, words: _Words) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Template hashes (placeholders are 1, 2 and 4), where each starts, and the words themselves.
+def template(text: str | None, words: _Words) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
+    """Template hashes (placeholders are 1, 2 and 4), where each starts, the words themselves and their hashes.
 
     A capital marks a name only inside a sentence.  Names in a row are one
     placeholder; a unit counts only after a number.
@@ -74,57 +74,77 @@ def template(text: str | None, words: _Words) -> tuple[np.ndarray, np.ndarray, l
     name = (kind & _NAME > 0) & (before & _ENDS == 0)
     number = kind & _NUMBER > 0
     unit = (kind & _UNIT > 0) & (before & _NUMBER > 0)
-    codes = codes & ~np.uint64(_FLAGS)
+    exact = codes & ~np.uint64(_FLAGS)
+    codes = exact.copy()
     codes[name], codes[number], codes[unit] = _NAME, _NUMBER, _UNIT
     follows = name & np.concatenate([[False], name[:-1]]) if len(raw) else name
     starts = np.flatnonzero(~follows)
-    return codes[starts], starts, raw
+    return codes[starts], starts, raw, exact
 
 
-def _text_windows(text: str | None, words: _Words, widths: list[int], wanted: np.ndarray | None = None):
-    """Position, width, hash and placeholder values of each window that is half literal words or more."""
-    codes, starts, raw = template(text, words)
+def _text_windows(text: str | None, words: _Words, widths: list[int], wanted: np.ndarray | None = None, whole: bool = False):
+    """Position, width, hash, placeholder values and ``whole`` for each window that is half literal words or more.
+
+    A width below zero stands for windows of that many exact words, without placeholders.
+    """
+    codes, starts, raw, exact = template(text, words)
     literal = np.concatenate([[0], np.cumsum(codes > _FLAGS)])
     for width in widths:
-        found = windows(codes, width)
-        good = 2 * (literal[width:] - literal[:-width]) >= width if len(found) else np.zeros(0, bool)
+        found = windows(codes if width > 0 else exact, abs(width))
+        good = np.ones(len(found), bool)
+        if width > 0 and len(found):
+            good = 2 * (literal[width:] - literal[:-width]) >= width
         if wanted is not None:
             good &= wanted[found.astype(np.int64) % len(wanted)]
         for at in np.flatnonzero(good):
+            # Empty for exact words, whose width is below zero.
             slots = [i for i in range(at, at + width) if codes[i] <= _FLAGS]
             ends = [starts[i + 1] if i + 1 < len(starts) else len(raw) for i in slots]
             values = [" ".join(raw[starts[i] : end]).strip(_EDGES).lower() for i, end in zip(slots, ends)]
-            yield int(at), width, int(found[at].astype(np.int64)), values
+            yield int(at), width, int(found[at].astype(np.int64)), values, whole
 
 
 def _item_windows(text: str | None, words: _Words, width: int):
-    """The windows by which an item is known; one shorter than ``width`` is a single window."""
-    length = len(template(text, words)[0])
-    if length:
-        yield from _text_windows(text, words, [min(width, length)])
+    """The windows by which an item is known; a template shorter than ``width`` is a single window.
+
+    An item with fewer than two of them is also known by its exact words: it
+    may be made of names and numbers, or begin with a name that is a
+    placeholder only inside a sentence.  ``whole`` marks items that must be
+    there from end to end.
+    """
+    codes, _, raw, _ = template(text, words)
+    if not len(codes):
+        return
+    whole = len(codes) < width
+    found = list(_text_windows(text, words, [min(width, len(codes))], whole=whole))
+    yield from found
+    if len(found) < 2:
+        yield from _text_windows(text, words, [-min(width, len(raw))], whole=whole)
 
 
 def _window_rows(df: DataFrame, key: str, text: str, side: str, find: Callable[[str | None, _Words], Iterable[tuple]]) -> DataFrame:
     """A row for each window that ``find`` gives for a text.
 
-    Position and placeholder values are named after the ``side``.
+    Position, placeholder values and ``whole`` are named after the ``side``.
     """
     kind = df.schema[key].dataType.simpleString()
-    names = [f"{side}_at", "width", "window", f"{side}_values"]
+    names = [f"{side}_at", "width", "window", f"{side}_values", f"{side}_whole"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words()
         for batch in batches:
             rows = [(i, *window) for i, value in enumerate(batch.column(1)) for window in find(value.as_py(), words)]
-            of, at, width, hashes, values = zip(*rows) if rows else ((), (), (), (), ())
+            of, at, width, hashes, values, whole = zip(*rows) if rows else ((),) * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(of, pa.int32())), pa.array(at, pa.int32()), pa.array(width, pa.int32()),
-                 pa.array(hashes, pa.int64()), pa.array(values, pa.list_(pa.string()))],
+                 pa.array(hashes, pa.int64()), pa.array(values, pa.list_(pa.string())), pa.array(whole, pa.bool_())],
                 names=[key, *names],
             )
 
-    at, width, window, values = names
-    return df.select(key, text).mapInArrow(run, f"`{key}` {kind}, {at} int, {width} int, {window} long, {values} array<string>")
+    at, width, window, values, whole = names
+    return df.select(key, text).mapInArrow(
+        run, f"`{key}` {kind}, {at} int, {width} int, {window} long, {values} array<string>, {whole} boolean"
+    )
 
 
 def _hash_filter(item_windows: DataFrame, bits: int) -> np.ndarray:
@@ -176,36 +196,38 @@ def find_leaks(
 
     ``share`` is the part of the item's windows that the document holds,
     ``changed`` tells whether a number, name or unit differs.  An item shorter
-    than a window is looked for as a whole.  Items made of placeholders alone,
-    NULL and empty texts match nothing.  Repeated documents or items count
+    than a window is looked for as a whole.  Items made mostly of placeholders
+    are found by their exact words.  NULL and empty texts match nothing.  Repeated documents or items count
     once per key.  Columns other than keys and texts are not read.
     """
     items = items.select(F.col(item_key).alias("item"), F.col(text).alias("text")).where("item is not null")
     known = _window_rows(items, "item", "text", "item", lambda value, words: _item_windows(value, words, how.width))
     known = materialize(known.dropDuplicates(["item", "item_at", "width", "window"]), "item-windows")
-    # At most one width for each length up to that of a window.
+    # At most two for each length up to that of a window.
     widths = sorted(r.width for r in known.select("width").distinct().collect())
-    counts = known.groupBy("item").agg(F.count_distinct("width", "item_at").alias("n_windows"))
+    counts = known.groupBy("item", "width").agg(F.count_distinct("item_at").alias("n_windows"), F.bool_or("item_whole").alias("whole"))
     wanted = docs.sparkSession.sparkContext.broadcast(_hash_filter(known, how.filter_bits))
 
     held = _window_rows(docs, key, text, "doc", lambda value, words: _text_windows(value, words, widths, wanted.value))
     lined = (
         held.join(known, ["width", "window"])
         .withColumn("slots", _slots("item_values", "doc_values"))
-        .groupBy(key, "item", (F.col("doc_at") - F.col("item_at")).alias("offset"))
+        .groupBy(key, "item", "width", (F.col("doc_at") - F.col("item_at")).alias("offset"))
         .agg(F.collect_set(F.struct("item_at", "slots")).alias("windows"))
         .withColumn("unclear", _unclear_values(F.array_distinct(F.flatten("windows.slots"))))
     )
     agrees = F.filter("windows", lambda w: ~F.exists(w["slots"], lambda s: _differs(s) & F.array_contains("unclear", s["item"])))
     changed = F.exists("windows", lambda w: F.exists(w["slots"], _differs))
     return (
-        lined.select(key, "item", changed.alias("changed"), F.size(F.array_distinct(agrees["item_at"])).alias("n"))
+        lined.select(key, "item", "width", changed.alias("changed"), F.size(F.array_distinct(agrees["item_at"])).alias("n"))
         .where("n > 0")
-        .groupBy(key, "item")
-        .agg(F.sum("n").alias("n"), F.bool_or("changed").alias("changed"))
-        .join(counts, "item")
+        .groupBy(key, "item", "width")
+        .agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.bool_or("changed").alias("changed"))
+        .join(counts, ["item", "width"])
         .withColumn("share", F.least(F.lit(1.0), F.col("n") / F.col("n_windows")))
-        .where(F.col("share") >= how.least_share)
+        .where(F.when(F.col("whole"), F.col("most") == F.col("n_windows")).otherwise(F.col("share") >= how.least_share))
+        .groupBy(key, "item")
+        .agg(F.max("share").alias("share"), F.bool_or("changed").alias("changed"))
         .select(key, F.col("item").alias(item_key), F.round("share", 4).alias("share"), "changed")
     )
 

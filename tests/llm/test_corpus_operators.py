@@ -87,6 +87,14 @@ def test_short_items_are_found_only_as_a_whole(spark):
     assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()] == [(2, 2)]
 
 
+def test_items_of_names_and_numbers_are_found(spark):
+    texts = ["Who was Martin Luther King Junior?", "1 4 9 16 25 36 49 64 81 100", "Tom Hill has 5 old maps", "Who was Anna Maria Luise Berta Clara Dora?"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"they asked then {t} and went on") for i, t in enumerate(texts)] + [(9, "1 4 9 17 25 36 50 64 81 101"), (10, "we met Anna Maria Luise Berta Clara Dora")], DOCS)
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {(0, 0), (1, 1), (2, 2), (3, 3)}
+
+
 def test_weights_move_rows_only_within_their_subtree(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("old").alias("rack"))
     tree = sharding.even_tree(24)
