@@ -36,6 +36,8 @@ class LineRules:
     max_marks: float = 0.5
     max_separators: float = 0.2
     max_stutter: float = 0.25
+    # A sentence of up to 14 words around one phrase is boilerplate.
+    max_phrases: float = 0.07
 
 
 def _occurrences(text: Column, marks: str | list[str]) -> Column:
@@ -120,7 +122,7 @@ def failed_rule(line: Column, rules: LineRules, phrases: bool = True) -> Column:
             F.lit("punctuation"),
         )
         .when(often(_occurrences(line, [f" {mark}" for mark in SEPARATORS]), rules.max_separators), F.lit("navigation"))
-        .when((_phrase(F.lower(line)) if phrases else F.lit(False)) | often(stutter, rules.max_stutter), F.lit("boilerplate"))
+        .when((often(_phrases(F.lower(line)), rules.max_phrases) if phrases else F.lit(False)) | often(stutter, rules.max_stutter), F.lit("boilerplate"))
     )
 
 
@@ -132,6 +134,14 @@ def _phrase(text: Column) -> Column:
     return found
 
 
+def _phrases(text: Column) -> Column:
+    """How many boilerplate phrases the text, in lower case, holds."""
+    found = F.lit(0)
+    for phrase in BOILERPLATE:
+        found = found + _occurrences(text, [phrase])
+    return found
+
+
 def clean_lines(df: DataFrame, text: str = "text", rules: LineRules = LineRules()) -> DataFrame:
     """Measure every document, drop its failing lines and judge what is left.
 
