@@ -61,6 +61,8 @@ class Element:
     marked: bool
     # Whether an element around it is called an article.
     inside: bool = False
+    # Whether its name or role settles the purpose; classes and ids only speak for it.
+    settled: bool = False
     own: int = 0
     linked: int = 0
 
@@ -91,14 +93,14 @@ class _Page(HTMLParser):
         given = dict(attrs)
         style = (given.get("style") or "").replace(" ", "").lower()
         unseen = unseen or tag in UNSEEN or "hidden" in given or "display:none" in style
-        role = _role(tag, given, any(name == "article" for name, *_ in self.open))
+        role, settled = _role(tag, given, any(name == "article" for name, *_ in self.open))
         starts = tag in BLOCKS
         number = parent
         if starts or role not in ("none", "article"):
             number = len(self.elements)
             marked = tag in ("article", "main") or given.get("itemprop") == "articleBody"
             around = self.elements[parent]
-            self.elements.append(Element(parent, tag, role, marked, around.inside or around.role == "article"))
+            self.elements.append(Element(parent, tag, role, marked, around.inside or around.role == "article", settled=settled))
         if starts:
             self._flush()
         self.open.append((tag, number, starts, unseen, linked or tag == "a"))
@@ -139,21 +141,35 @@ class _Page(HTMLParser):
             self.pending = []
 
 
-def _role(tag: str, attrs: dict[str, str | None], in_article: bool) -> str:
-    """What an element is for, by its name first, then by its role, classes and id."""
+def _role(tag: str, attrs: dict[str, str | None], in_article: bool) -> tuple[str, bool]:
+    """What an element is for, and whether its name or role settles that.
+
+    Classes and ids that name both the article and another purpose say nothing.
+    """
     if tag in ("html", "body"):
-        return "none"
+        return "none", False
     if tag == "header" and in_article:
-        return "none"
+        return "none", False
     if tag in _ROLE_OF and tag != "main":
-        return _ROLE_OF[tag]
-    found = set()
-    for name in ("role", "class", "id"):
-        for word in (attrs.get(name) or "").lower().split():
-            if not word.startswith(("has-", "with-", "no-")):
-                found.update(_ROLE_OF[w] for w in (word, *re.split(r"[^a-z]+", word)) if w in _ROLE_OF)
-    other = [role for role in ROLES if role in found and role != "article"]
-    return other[0] if other else "article" if found or tag == "main" else "none"
+        return _ROLE_OF[tag], True
+    if given := _named_roles(attrs.get("role")) - {"article"}:
+        return min(given, key=list(ROLES).index), True
+    found = set().union(*[_named_roles(attrs.get(name)) for name in ("role", "class", "id")])
+    if tag == "main":
+        found.add("article")
+    if "article" in found:
+        return ("none" if len(found) > 1 else "article"), False
+    return min(found, key=list(ROLES).index, default="none"), False
+
+
+def _named_roles(names: str | None) -> set[str]:
+    """The role of each name; in "comment-body", the purpose beside the article counts."""
+    roles = set()
+    for name in (names or "").lower().split():
+        if not name.startswith(("has-", "with-", "no-")):
+            found = {_ROLE_OF[w] for w in (name, *re.split(r"[^a-z]+", name)) if w in _ROLE_OF}
+            roles |= found - {"article"} or found
+    return roles
 
 
 def read_page(html: str | None) -> _Page:
@@ -189,10 +205,10 @@ class PageModel:
         """By the parent's label, then the child's.
 
         Nothing below a part outside the article belongs to it, nor does a
-        part named for another purpose.
+        part whose name or role settles another purpose.
         """
         apart = (0.0, -40.0)
-        return apart, apart if child.role not in ("none", "article") else self.follows[child.inside]
+        return apart, apart if child.settled and child.role not in ("none", "article") else self.follows[child.inside]
 
     def part_of_article(self, elements: list[Element]) -> list[float]:
         """The probability of every element, given the whole tree."""
@@ -248,7 +264,8 @@ def page_model(counts: dict[tuple[str, str, int], float], weight: float = 100.0)
         (feature, value, label): n
         for feature, prior in _PRIOR.items() for label in (0, 1) for value, n in odds(feature, prior, label).items()
     }
-    seen["role", "article", 0] = -8.0
+    # A class or id weighs as much as about two long paragraphs.
+    seen |= {("role", role, int(role != "article")): -8.0 for role in ROLES}
     follows = {}
     for inside in (False, True):
         of = [counts.get((f"child {inside}", "", label), 0.0) for label in (0, 1)]
