@@ -233,5 +233,7 @@ def find_leaks(
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_key: str = "item_id") -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item was found."""
-    return docs.join(find_leaks(docs, items, key, item_key).select(key).distinct(), key, "left_anti")
+    """The rows of ``docs`` in which no benchmark item was found, whether or not they have a key."""
+    # Never NULL; rows that share it have the same text.
+    named = docs.withColumn("_row", F.struct(F.col(key), F.xxhash64("text").alias("text_hash")))
+    return named.join(find_leaks(named, items, "_row", item_key).select("_row"), "_row", "left_anti").select(docs.columns)

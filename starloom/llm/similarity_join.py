@@ -250,7 +250,13 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text", ho
 
 
 def one_per_class(df: DataFrame, key: str = "doc_id", text: str = "text", how: Similarity = Similarity()) -> DataFrame:
-    """The rows of ``df`` whose key is the least of its class."""
-    found = similar_documents(df, key, text, how)
-    least = found.groupBy("class_id").agg(F.min(key).alias(key)).select(key)
-    return df.join(materialize(least, "kept-keys").hint("merge"), key, "left_semi")
+    """One row of ``df`` for each class: the one with the least key, NULL keys last.
+
+    Rows with equal or NULL keys are told apart by a number of their own.
+    """
+    # Written first, as the numbers would change if the rows were read anew.
+    numbered = materialize(df.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("name"), F.col("_row").alias("row"))
+    found = similar_documents(numbered.select(row.alias("_id"), text), "_id", text, how)
+    least = found.groupBy("class_id").agg(F.min("_id").alias("_id")).select(F.col("_id.row").alias("_row"))
+    return numbered.join(materialize(least, "kept-rows").hint("merge"), "_row", "left_semi").select(df.columns)

@@ -42,6 +42,15 @@ def test_links_match_brute_force(spark):
     assert kept.count() == len({r.class_id for r in got.values()})
 
 
+def test_rows_without_a_key_of_their_own_are_kept_once(spark):
+    texts = [f"text {i} has words of its own: " + " ".join(f"w{i}x{k}" for k in range(20)) for i in range(4)]
+    docs = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (None, texts[2]), (8, texts[3])], DOCS)
+    kept = similarity_join.one_per_class(docs)
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, texts[0]), (0, texts[1]), (7, texts[2]), (8, texts[3])]
+    items = spark.createDataFrame([(1, texts[1])], "item_id long, text string")
+    assert sorted(r.text for r in decontamination.without_leaks(kept, items).collect()) == [texts[0], texts[2], texts[3]]
+
+
 def test_connected_groups_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.id: r.group for r in groups.connected_groups(links).collect()}
