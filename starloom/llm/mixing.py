@@ -1,45 +1,51 @@
 """Interleave sources by target weight with proportionate-fair deadlines.
 
-Every source is cut into blocks of equal size.  With weight w, its block k may
-start at floor(k / w) and is due by ceil((k + 1) / w), counted in blocks of
-the mix.  Taking the due block with the earliest deadline keeps each source
-less than one block away from its exact share at every point.
-
-Weights are rounded to parts of a cycle, after which the order of sources
-repeats.  So one cycle is laid out once, and each block finds its place by
-arithmetic; the schedule never grows with the data.
+Sources take turns of half a block each.  With weight w, turn k of a source may
+start at floor(k / w) and is due by ceil((k + 1) / w), counted in turns of the
+mix.  Taking the due turn with the earliest deadline keeps each source less
+than one turn away from its exact share at every point.
+
+The mix is cut into spans.  The turns that each source has had at the end of
+a span follow from its unrounded weight by the same rule; then every span is
+laid out by itself.  Both steps stray by less than a turn, so a source is
+always less than a block away from its exact share, however long the mix is.
+The number of spans and their length grow with the square root of the data.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
+from math import ceil, floor, isqrt
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.numbering import number_within
 
 
-def apportion(weights: dict[str | None, float], cycle: int) -> dict[str | None, int]:
-    """Whole blocks per cycle for each source: nearest to its weight, at least one."""
+def apportion(
+    weights: dict[str | None, float], cycle: int, before: dict[str | None, int] | None = None
+) -> dict[str | None, int]:
+    """The turns each source has had after ``cycle`` of them: its exact share, rounded up or down.
+
+    Rounded up are those whose next turn is due first.  ``before`` holds the
+    turns at an earlier point.
+    """
     live = {s: w for s, w in weights.items() if w > 0}
-    if not live:
-        return {}
-    if len(live) > cycle:
-        raise ValueError("a cycle needs a block for each source")
     total = sum(live.values())
     exact = {s: w / total * cycle for s, w in live.items()}
-    parts = {s: max(1, int(x)) for s, x in exact.items()}
-    while (gap := cycle - sum(parts.values())) != 0:
-        step = 1 if gap > 0 else -1
-        open_ = [s for s in parts if parts[s] + step >= 1]
-        best = max(open_, key=lambda s: (step * (exact[s] - parts[s]), str(s)))
-        parts[best] += step
+    # The small allowance is for rounding errors of the shares.
+    parts = {s: max((before or {}).get(s, 0), floor(x + 1e-9)) for s, x in exact.items()}
+    waiting = sorted((s for s, x in exact.items() if parts[s] < x - 1e-9), key=lambda s: ((parts[s] + 1) / live[s], str(s)))
+    for s in waiting[: max(0, cycle - sum(parts.values()))]:
+        parts[s] += 1
     return parts
 
 
 def fair_cycle(parts: dict[str | None, int]) -> list[str | None]:
-    """The source of each block of one cycle: earliest deadline first among released blocks."""
+    """The source of each turn of one cycle: earliest deadline first among released turns."""
     cycle = sum(parts.values())
     waiting = [(k * cycle // n, -(-(k + 1) * cycle // n), str(s), s) for s, n in parts.items() for k in range(n)]
     waiting.sort(key=lambda b: b[:3], reverse=True)
@@ -53,6 +59,50 @@ def fair_cycle(parts: dict[str | None, int]) -> list[str | None]:
     return order
 
 
+def cut_spans(
+    weights: dict[str | None, float], turns: dict[str | None, int], size: int, first_end: int
+) -> tuple[list[tuple[int, dict[str | None, tuple[int, int]]]], int]:
+    """Spans of about ``size`` turns, and the turns before ``first_end``, where a span ends.
+
+    A span is its place in the mix and, for each source in it, the first turn
+    and their number.  A source that ends leaves its later turns out.
+    """
+    whole = sum(weights.values())
+    live = {s: w / whole for s, w in weights.items()}
+    had = dict.fromkeys(live, 0)
+    spans, now, place, on_target = [], 0, 0, 0
+    while left := sum(w for s, w in live.items() if had[s] < turns.get(s, 0)):
+        until = now + ceil(size / left)
+        if now < first_end:
+            until = min(until, first_end)
+        after = apportion(live, until, had)
+        parts = {s: (n, min(after[s], turns.get(s, 0)) - n) for s, n in had.items() if n < min(after[s], turns.get(s, 0))}
+        if parts:
+            spans.append((place, parts))
+        place += sum(n for _, n in parts.values())
+        now, had = until, after
+        if now <= first_end:
+            on_target = place
+    return spans, on_target
+
+
+def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The place of every turn of the given spans."""
+    for batch in batches:
+        for span in batch.to_pylist():
+            following = dict(zip(span["sources"], span["firsts"]))
+            order = fair_cycle(dict(zip(span["sources"], span["counts"])))
+            turns = []
+            for source in order:
+                turns.append(following[source])
+                following[source] += 1
+            places = range(span["place"], span["place"] + len(order))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(order, pa.int32()), pa.array(turns, pa.int64()), pa.array(places, pa.int64())],
+                names=["_source", "_turn", "_place"],
+            )
+
+
 def mix_sources(
     df: DataFrame,
     weights: dict[str | None, float],
@@ -61,47 +111,45 @@ def mix_sources(
     block_rows: int = 16,
     cycle: int = 200,
 ) -> DataFrame:
-    """Add ``mix_block`` and ``mix_row``: each row's block in the mix and its place there.
+    """Add ``mix_block`` and ``mix_row``: each row's turn in the mix and its place there.
 
     Ordered by the two, the rows follow the target weights for as long as
-    every source lasts (``on_target``); a source that ends leaves its blocks
-    out, and the others keep their proportions to each other.  Every row
-    appears once.  Within a source, rows follow the hash of ``key``.  Sources
-    without a positive weight, and NULL unless ``weights`` names None, come
-    after all others.  Clashing columns are replaced.
+    every source lasts (``on_target``), each source less than ``block_rows``
+    rows (two or more) away from its exact share; a source that ends leaves
+    its turns out, and the others keep their proportions to each other.
+    Every row appears once.  Within a source, rows follow the hash of
+    ``key``.  Sources without a positive weight, and NULL unless ``weights``
+    names None, come after all others.  At least ``cycle`` turns are laid out
+    together.  Clashing columns are replaced.
     """
     spark = df.sparkSession
-    added = ["mix_block", "mix_row", "on_target"]
-    parts = apportion(weights, cycle)
-    turns: dict[str | None, int] = {}
-    layout = []
-    for place, name in enumerate(fair_cycle(parts)):
-        layout.append((name, turns.get(name, 0), place, parts[name]))
-        turns[name] = turns.get(name, 0) + 1
-    schedule = spark.createDataFrame(layout, "_source string, _turn long, _place long, _parts long")
-    shares = spark.createDataFrame(list(parts.items()), "_name string, _per_cycle long")
-    kept = df.drop(*added)
-    numbered = number_within(kept, source, [F.col(key)], "_number")
-    # Both tables have at most one row for each block of a cycle.
-    placed = numbered.join(F.broadcast(shares), numbered[source].eqNullSafe(shares["_name"]), "left")
-    block = F.floor(F.col("_number") / block_rows)
-    placed = placed.withColumn("_block", block).withColumn("_at", F.pmod("_block", "_per_cycle"))
-    placed = placed.join(
-        F.broadcast(schedule), placed[source].eqNullSafe(schedule["_source"]) & (placed["_at"] == schedule["_turn"]), "left"
+    kept = df.drop("mix_block", "mix_row", "on_target")
+    turn_rows = max(1, block_rows // 2)
+    live = {s: w for s, w in weights.items() if w > 0}
+    # One count for each source.
+    rows = dict(kept.groupBy(source).count().collect())
+    turns = {s: -(-rows.get(s, 0) // turn_rows) for s in live}
+    size = max(cycle, isqrt(sum(turns.values()) * len(live)))
+    # The first source without a full turn limits the part that is on target.
+    first_end = min((floor(rows.get(s, 0) // turn_rows * sum(live.values()) / w + 1e-9) for s, w in live.items()), default=0)
+    spans, end = cut_spans(live, turns, size, first_end)
+    number = {s: i for i, s in enumerate(live)}
+    table = [(at, [number[s] for s in parts], *map(list, zip(*parts.values()))) for at, parts in spans]
+    schedule = spark.createDataFrame(table, "place long, sources array<int>, firsts array<long>, counts array<long>").mapInArrow(
+        _lay_out, "_source int, _turn long, _place long"
     )
-    slot = F.floor(F.col("_block") / F.col("_per_cycle")) * cycle + F.col("_place")
-    # The first source without a full block limits the part that is on target.
-    blocks = dict(kept.groupBy(source).agg(F.floor(F.count(F.lit(1)) / block_rows)).collect())
-    place = {(name, turn): at for name, turn, at, _ in layout}
-    end = min(
-        (blocks.get(name, 0) // n * cycle + place[name, blocks.get(name, 0) % n] for name, n in parts.items()), default=0
+    names = spark.createDataFrame(list(number.items()), "_name string, _no int")
+    numbered = number_within(kept, source, [F.col(key)], "_number")
+    # One row for each source.
+    placed = numbered.join(F.broadcast(names), numbered[source].eqNullSafe(names["_name"]), "left").withColumns(
+        {"_source": F.coalesce("_no", F.lit(-1)), "_turn": F.floor(F.col("_number") / turn_rows)}
     )
-    after = F.lit(2**62) + F.col("_block")
+    placed = placed.join(schedule, ["_source", "_turn"], "left")
     return placed.select(
-        *[placed[c] for c in kept.columns],
-        F.coalesce(slot, after).cast("long").alias("mix_block"),
-        F.pmod("_number", F.lit(block_rows)).cast("int").alias("mix_row"),
-        F.coalesce(slot < end, F.lit(False)).alias("on_target"),
+        *[F.col(c) for c in kept.columns],
+        F.coalesce("_place", F.lit(2**62) + F.col("_turn")).cast("long").alias("mix_block"),
+        F.pmod("_number", F.lit(turn_rows)).cast("int").alias("mix_row"),
+        F.coalesce(F.col("_place") < end, F.lit(False)).alias("on_target"),
     )
 
 

@@ -145,6 +145,25 @@ def test_every_source_stays_within_a_block_of_its_share(spark):
     assert mixing.mix_sources(docs.limit(0), {}).count() == 0
 
 
+def test_any_number_of_sources_and_any_weight_stay_within_a_block(spark):
+    thirds = {s: 1.0 for s in "abc"}
+    many = {"rare": 0.0005} | {f"s{i}": 1.0 / (i + 3) for i in range(250)}
+    for weights, total in ((thirds, 60000), (many, 40000)):
+        whole = sum(weights.values())
+        sizes = [(s, int(total * w / whole) + 40) for s, w in weights.items()]
+        docs = spark.createDataFrame(sizes, "source string, n int").select(
+            "source", F.explode(F.sequence(F.lit(1), "n")).alias("k")
+        ).withColumn("doc_id", F.concat_ws("-", "source", "k"))
+        rows = mixing.mix_sources(docs, weights).select("source", "on_target", "mix_block", "mix_row").toPandas()
+        assert len(rows) == sum(n for _, n in sizes) and not rows.duplicated(["mix_block", "mix_row"]).any()
+        rows = rows[rows.on_target].sort_values(["mix_block", "mix_row"]).reset_index()
+        assert len(rows) > 0.9 * total
+        for source, places in rows.groupby("source").groups.items():
+            share = weights[source] / whole
+            # Just after each row of the source, and just before it.
+            assert all(-16 < k + 1 - share * (at + 1) < 16 and -16 < k - share * at < 16 for k, at in enumerate(places))
+
+
 def test_shards_read_by_slot_follow_the_mix(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 600, "small").otherwise("large").alias("source"))
     mixed = corpus_pipeline.mix_by_weight(spark, docs, "")
