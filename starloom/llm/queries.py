@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontamination, html_text, mixing, quality_classifier, quality_rules, secret_scan, sharding, similarity_join, token_counts, toxicity
-
+from starloom.llm import (
+    decontamination,
+    html_text,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    sharding,
+    similarity_join,
+    token_counts,
+    toxicity,
+    vector_codes,
+    whitening,
+)
+from starloom.llm.vectors import usable_vectors
 from starloom.operators.keys import materialize
 
 
@@ -120,3 +136,60 @@ def page_texts(spark: SparkSession, source_dir: str, fit_pages: int = 2000) -> D
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of tokens of every document, under the vocabulary in ``TOKENIZER_DIR``."""
     return token_counts.count_tokens(_table(spark, source_dir, "documents"), token_counts.read_vocabulary())
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str, components: int = 32) -> DataFrame:
+    """Every embedding on its principal components, scaled to variance 1, one row per component.
+
+    Entries are taken in steps of 1/64, around a million.  ``deviation`` is the
+    exact squared distance from the mean, times the squared number of rows
+    (NULL beyond 64 bits).
+    """
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("long") + 1_000_000)
+    usable = usable_vectors(_table(spark, source_dir, "embeddings"), "embedding", 2.0**40)
+    vectors = materialize(usable.select("vec_id", steps.alias("steps")), "embedding-steps")
+    places = vectors.select(F.posexplode("steps").alias("place", "value")).groupBy("place")
+    sums = {r["place"]: (r["total"], r["n"]) for r in places.agg(F.sum("value").alias("total"), F.count("value").alias("n")).collect()}
+    model = whitening.fit_whitening(vectors, "steps", components)
+    if model is None:
+        numbers = "component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return vectors.where("false").select("vec_id", F.from_json(F.lit("{}"), numbers).alias("found")).select("vec_id", "found.*")
+    whole = "decimal(38,0)"
+    gaps = F.zip_with("steps", F.lit([sums[p][0] for p in range(len(sums))]), lambda x, total: x * F.lit(model.rows) - total)
+    deviation = F.aggregate(gaps, F.lit(0).cast(whole), lambda total, gap: (total + gap.cast("decimal(19,0)") * gap.cast("decimal(19,0)")).cast(whole))
+    explained = F.lit([float(v) for v in model.variances / model.total_variance])
+    error = whitening.identity_error(vectors, "steps", model)
+    rows = whitening.whiten(vectors.withColumn("deviation", deviation.try_cast("long")), "steps", model)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as eight codes of sixteen entries each, with its error and that of its label."""
+    usable = usable_vectors(_table(spark, source_dir, "embeddings"), "embedding", vector_codes.LARGEST_VALUE / 4096)
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 4096).cast("int"))
+    vectors = materialize(usable.select("vec_id", "label", steps.alias("steps")), "embedding-steps")
+    first = [r["steps"] for r in vectors.orderBy("vec_id", "steps").limit(16).collect()]
+    if not first:
+        return vectors.select(
+            "vec_id", F.lit("").alias("code"), *[F.lit(None).cast("long").alias(c) for c in ("error", "label_error")],
+            F.lit("").alias("codebooks_sha256"),
+        )
+    books = vector_codes.learn_codebooks(vectors, "steps", np.array(first))
+    digest = hashlib.sha256(",".join(str(v) for book in books for v in book.entries.ravel()).encode()).hexdigest()
+    coded = materialize(vector_codes.encode_vectors(vectors, "steps", books).drop("steps"), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
