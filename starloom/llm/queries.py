@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.llm import (
     decontamination,
     html_text,
+    language_model,
     mixing,
     quality_classifier,
     quality_rules,
@@ -193,3 +194,20 @@ def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
         "label_error",
         F.lit(digest).alias("codebooks_sha256"),
     )
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability of every document under a model of six sevenths of them, and under word counts alone."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    model = language_model.fit_katz(docs.where(F.coalesce(~held_out, F.lit(True))))
+    per_token = F.log10(F.lit(float(model.summary.tokens + model.summary.vocabulary + 1)))
+    return language_model.score_texts(docs, "doc_id", model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("tokens").alias("n_tokens"),
+        F.col("known").alias("n_known"),
+        F.lit(model.summary.tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("tokens") * per_token).alias("base_score"),
+        "score",
+    )
