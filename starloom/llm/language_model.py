@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -34,7 +35,7 @@ from starloom.operators.keys import materialize
 # Counts up to this one are discounted; greater ones are taken as they are.
 DISCOUNTED = 5
 # Text read at a time (bytes), and the texts in it (their numbers fit 16 bits).
-_PIECE, _PIECE_TEXTS = 16_000_000, 32_000
+_PIECE, _PIECE_TEXTS = 8_000_000, 32_000
 _BOUNDARY = np.uint64(0x5DEECE66D1CE4E5B)
 _FACTOR = 0x9E3779B97F4A7C15
 _PAIRS = T.StructType().add("bucket", "long").add("words", T.ArrayType(T.LongType())).add("befores", T.ArrayType(T.LongType())).add("numbers", T.ArrayType(T.IntegerType()))
@@ -190,6 +191,17 @@ def _having(counts: DataFrame) -> dict[int, int]:
     return {r["count"]: r["having"] for r in small.collect()}
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table and free the disk of the shuffles behind it at once, not at some later time."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return materialize(df, name)
+    finally:
+        conf.set(key, before)
+
+
 def _word_counts(texts: DataFrame, column: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in _pieces(batches, column):
@@ -197,7 +209,7 @@ def _word_counts(texts: DataFrame, column: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "count"])
 
     counted = texts.select(column).mapInArrow(count, "word long, count long")
-    return materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    return _written(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
 
 
 def _in_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -236,7 +248,7 @@ def _pair_counts(texts: DataFrame, column: str, layout: Layout) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([bucket]), *lists], names=["bucket", "words", "befores", "numbers"])
 
     counted = texts.select(column).mapInArrow(count, _PAIRS)
-    return materialize(counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, _PAIRS), "pair-counts")
+    return _written(counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, _PAIRS), "pair-counts")
 
 
 def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple[pa.RecordBatch, int]]]]:
@@ -255,7 +267,7 @@ def _counts_of_words(layout: Layout, words: np.ndarray, counts: np.ndarray) -> t
     return found[order], sums[order]
 
 
-def fit_katz(texts: DataFrame, column: str = "text", bucket_tokens: int = 4_000_000) -> KatzModel:
+def fit_katz(texts: DataFrame, column: str = "text", bucket_tokens: int = 1_000_000) -> KatzModel:
     """Fit the model on every text of a column; NULL is an empty text, repeated rows count each time.
 
     ``bucket_tokens`` bounds the pairs that one task holds at a time.
@@ -294,24 +306,29 @@ def fit_katz(texts: DataFrame, column: str = "text", bucket_tokens: int = 4_000_
     sums = pairs.mapInArrow(contexts, "before long, seen double, share double").groupBy("before").agg(F.sum("seen").alias("seen"), F.sum("share").alias("share"))
     weight = F.log10((F.col("count") + 1 - F.col("seen")) / (1 - F.col("share")))
     weights = words.join(sums, F.col("word") == F.col("before")).select("before", weight.alias("weight"))
-    return KatzModel(summary, pairs, materialize(weights, "backoff-weights"))
+    return KatzModel(summary, pairs, _written(weights, "backoff-weights"))
 
 
-def score_texts(docs: DataFrame, key: str, model: KatzModel, column: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, key: str, model: KatzModel, column: str = "text", passes: int = 2) -> DataFrame:
     """The log10 probability (``score``) of each text, boundary included.
 
     Returns one row per distinct ``key``, NULL too, with its tokens, those that
     the model knows and the sum of log10(count + 1) over them: texts that share
     a key are scored as one document made of them all, and other columns are
-    left out.  NULL is an empty text.
+    left out.  NULL is an empty text.  The texts are read ``passes`` times, and
+    each time only the pairs of some buckets move, which bounds the disk needed.
     """
     key_type = docs.schema[key].dataType
     summary, layout = model.summary, model.summary.layout
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spread(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
         for piece in _pieces(batches, column):
             tokens, places = tokenize(piece.column(column))
-            bucket, lists = layout.pack(tokens, np.concatenate([[_BOUNDARY], tokens[:-1]]), places.astype(np.int32))
+            befores = np.concatenate([[_BOUNDARY], tokens[:-1]])
+            now = layout.bucket(tokens, befores) % np.uint64(passes) == turn
+            if not now.any():
+                continue
+            bucket, lists = layout.pack(tokens[now], befores[now], places[now].astype(np.int32))
             keys = piece.column(key)
             sent = pa.ListArray.from_arrays(
                 np.arange(0, len(keys) * len(bucket) + 1, len(keys), dtype=np.int32), pa.concat_arrays([keys] * len(bucket))
@@ -333,10 +350,15 @@ def score_texts(docs: DataFrame, key: str, model: KatzModel, column: str = "text
                 yield from _sums(batch.column("keys")[i].values, numbers, befores, *_look_up(words, befores, pairs, values, found, counts, summary.word_share))
 
     schema = T.StructType().add("key", key_type).add("before", "long").add("tokens", "long").add("known", "long").add("logs", "double").add("score", "double")
-    sent = docs.select(key, column).mapInArrow(spread, T.StructType([*_PAIRS, T.StructField("keys", T.ArrayType(key_type))]))
-    both = model.pairs.withColumn("keys", F.lit(None).cast(T.ArrayType(key_type))).unionByName(sent)
-    dealt = both.repartition("bucket").sortWithinPartitions("bucket", F.col("keys").isNotNull())
-    parts = materialize(dealt.mapInArrow(evaluate, schema), "text-scores")
+    sent_schema = T.StructType([*_PAIRS, T.StructField("keys", T.ArrayType(key_type))])
+    counts = model.pairs.withColumn("keys", F.lit(None).cast(T.ArrayType(key_type)))
+    parts = None
+    for turn in range(passes):
+        sent = docs.select(key, column).mapInArrow(partial(spread, turn=turn), sent_schema)
+        both = counts.where(F.col("bucket") % passes == turn).unionByName(sent)
+        dealt = both.repartition("bucket").sortWithinPartitions("bucket", F.col("keys").isNotNull())
+        part = _written(dealt.mapInArrow(evaluate, schema), "text-scores")
+        parts = part if parts is None else parts.union(part)
     backed_off = parts.where("before is not null").join(model.weights, "before").select("key", "tokens", "known", "logs", F.col("weight").alias("score"))
     sums = [F.sum(c).alias(c) for c in ("tokens", "known", "logs", "score")]
     return parts.where("before is null").drop("before").union(backed_off).groupBy(F.col("key").alias(key)).agg(*sums)
