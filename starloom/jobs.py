@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from starloom.config import apply_session_defaults, checkpoint_root
 from starloom.operators.keys import assign_surrogate_keys, materialize
 from starloom.plans import refresh
-from starloom.plans.setup import Namespaces, days_outside_calendar, setup_warehouse
-from starloom.plans import audits, cascades, networks, reports, sessions, traffic
+from starloom.plans.setup import Namespaces, days_outside_calendar, setup_warehouse, write_calendar
+from starloom.plans.versions import open_warehouse
+from starloom.plans import audits, cascades, months, networks, reports, sessions, traffic
 from starloom.plans import dimensions as dims
 from starloom.plans import facts
+from starloom.plans.dimensions import empty_table
 from starloom.plans.warehouse import OrderLoadOptions, warehouse
 from starloom.sources.files import write_log_lines
 from starloom.sources.tables import read_source_table, read_sources
@@ -119,8 +121,10 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     name = f"starloom_{hashlib.md5(source_dir.rstrip('/').encode()).hexdigest()[:8]}"
     root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
     ns = Namespaces(source=f"{name}_source", staging=f"{name}_staging", warehouse=f"{name}_dw")
-    setup_warehouse(spark, root, w.dim_date, ns)
-    last = refresh.last_extract(spark, ns)
+    version = open_warehouse(spark, root, ns)
+    if spark.table(f"{ns.warehouse}.dim_date").isEmpty():
+        write_calendar(spark, w.dim_date, ns)
+    last = version.extract_date if version else None
     summary = None
     for day in w.extract_dates():
         if last is None or str(day) >= last:
@@ -201,6 +205,34 @@ def load_fact_webvisits_recount(spark: SparkSession, source_dir: str) -> DataFra
     return _w(spark, source_dir).fact_webvisits_recount
 
 
+def publish_facts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store both facts by month and tell which months their latest load rewrote.
+
+    The latest load of orders is that of the last extract, the latest of
+    visits that of the last log file.
+    """
+    w = _w(spark, source_dir)
+    *earlier, last = w.extract_dates()
+    folder = f"{_warehouse_root(spark)}/facts-{uuid.uuid4().hex}"
+    of_day = F.col("extract_date") == F.lit(last)
+
+    def load_orders(fact: DataFrame | None) -> DataFrame:
+        headers, lines = (w.source(name).where(of_day) for name in ("order_headers", "order_lines"))
+        return facts.load_fact_orders(fact, headers, lines, w.dim_products, w.dim_customer)
+
+    first_orders = w.fact_orders_after(earlier) if earlier else empty_table(spark, "fact_orders")
+    orders = months.load_and_account(spark, months.FACT_ORDERS, first_orders, load_orders, f"{folder}/fact_orders")
+
+    last_file = w.classified_log.agg(F.max("file_name")).first()[0]
+    is_last = F.col("file_name") == F.lit(last_file)
+    first_visits = facts.load_fact_webvisits(None, w.staged_hits.where(~is_last), w.dim_customer)
+    visits = months.load_and_account(
+        spark, months.FACT_WEBVISITS, first_visits,
+        lambda fact: facts.load_fact_webvisits(fact, w.staged_hits.where(is_last), w.dim_customer), f"{folder}/fact_webvisits",
+    )
+    return orders.unionByName(visits)
+
+
 def detect_deleted_orders(
     spark: SparkSession, source_dir: str, previous: str = PREVIOUS_EXTRACT, current: str = CURRENT_EXTRACT
 ) -> DataFrame:

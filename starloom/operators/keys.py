@@ -11,11 +11,14 @@ through a single task or the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.config import scratch_path
 
+
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
@@ -81,15 +84,29 @@ def insert_if_absent(
     surrogate_key: str,
     columns: list[str] | None = None,
 ) -> DataFrame:
-    """Add source rows whose natural key is absent from ``target``.
+    """The table with the source rows whose natural key it lacks, see :func:`absent_rows`."""
+    new_rows = absent_rows(target, source, key_exprs, surrogate_key, columns)
+    return new_rows if target is None else target.unionByName(new_rows)
+
+
+def absent_rows(
+    target: DataFrame | None,
+    source: DataFrame,
+    key_exprs: dict[str, Column],
+    surrogate_key: str,
+    columns: list[str] | None = None,
+    never_null: Sequence[str] = (),
+) -> DataFrame:
+    """Source rows whose natural key is absent from ``target``, with new surrogate keys.
 
     ``key_exprs`` maps a name to an expression over the table columns that
     forms the natural key (for example a text key of a name).  Only the
     target is checked, so repeated source rows each load.  Keys compare
     NULL-safe, so a rerun on the same source adds nothing.  ``target=None``
     is an empty table (a first load); ``columns`` then gives the table's
-    column order.  Returns the new table: stored rows unchanged, then new
-    rows with fresh surrogate keys.
+    column order.  Columns that only the target has are NULL.  Keys named in
+    ``never_null`` are known to hold a value, so a target bucketed by them is
+    read as it lies.
     """
     if target is None:
         cols = columns or [surrogate_key] + [c for c in source.columns if c != surrogate_key]
@@ -102,13 +119,15 @@ def insert_if_absent(
     candidates = source.select("*", *[e.alias(f"_k_{n}") for n, e in key_exprs.items()])
     cond = None
     for n in names:
-        term = candidates[f"_k_{n}"].eqNullSafe(stored_keys[n])
+        left, right = candidates[f"_k_{n}"], stored_keys[n]
+        term = left == right if n in never_null else left.eqNullSafe(right)
         cond = term if cond is None else cond & term
     new_rows = candidates.join(stored_keys, cond, "left_anti").drop(*[f"_k_{n}" for n in names])
     start = max_key(target, surrogate_key)
     values = [c for c in target.columns if c != surrogate_key]
+    new_rows = new_rows.withColumns({c: F.lit(None).cast(target.schema[c].dataType) for c in values if c not in source.columns})
     keyed = assign_surrogate_keys(new_rows.select(values), surrogate_key, start, _key_order(key_exprs, values))
-    return target.unionByName(keyed.select(target.columns))
+    return keyed.select(target.columns)
 
 
 def _key_order(key_exprs: dict[str, Column], values: list[str]) -> list[Column]:

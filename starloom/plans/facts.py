@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key, latest_edit, parse_day_first, shift_years
 from starloom.functions.text import text_key
 from starloom.functions.weblog import device_of
-from starloom.operators.keys import assign_surrogate_keys, insert_if_absent, materialize, max_key
+from starloom.operators.keys import absent_rows, assign_surrogate_keys, materialize, max_key
 from starloom.operators.maintenance import pick_one_per_key, soft_delete, update_matched
 from starloom.schemas import FACT_ORDERS, FACT_WEBVISITS
 
@@ -101,9 +101,16 @@ def order_line_candidates(
 
 def insert_order_lines(fact: DataFrame | None, candidates: DataFrame) -> DataFrame:
     """Add candidate lines whose (order_id, order_line_id) is not stored."""
+    new_lines = unseen_order_lines(fact, candidates)
+    return new_lines if fact is None else fact.unionByName(new_lines)
+
+
+def unseen_order_lines(fact: DataFrame | None, candidates: DataFrame) -> DataFrame:
+    """Candidate lines whose (order_id, order_line_id) is not stored, with new keys."""
     key = {"order_id": F.col("order_id"), "order_line_id": F.col("order_line_id")}
-    return insert_if_absent(
-        fact, candidates.select(FACT_ORDER_VALUE_COLUMNS), key, "sk_order_line", FACT_ORDERS.fieldNames()
+    # Candidates have joined their header, so their order id holds a value.
+    return absent_rows(
+        fact, candidates.select(FACT_ORDER_VALUE_COLUMNS), key, "sk_order_line", FACT_ORDERS.fieldNames(), ["order_id"]
     )
 
 
@@ -126,6 +133,8 @@ def update_order_lines(fact: DataFrame, candidates: DataFrame, detect: str = "he
     NULL equal to NULL.
     """
     updated = ["quantity", "unit_price", "last_edited_when"]
+    # The order id comes along so that a fact bucketed by it stays where it is.
+    row_key = ["order_id", "sk_order_line"]
     if detect == "header":
         # Decided per stored row: the row's own stored edit date is compared.
         stored = fact.select(
@@ -135,11 +144,11 @@ def update_order_lines(fact: DataFrame, candidates: DataFrame, detect: str = "he
             F.col("header_edit_key") != F.col("_stored_edit")
         )
         changes = pick_one_per_key(
-            edited.select("sk_order_line", "last_edited_when", "quantity", "unit_price"),
-            ["sk_order_line"],
+            edited.select(*row_key, "last_edited_when", "quantity", "unit_price"),
+            row_key,
             ["last_edited_when", "quantity", "unit_price"],
         )
-        return update_matched(fact, changes, ["sk_order_line"], updated, check_size=True)
+        return update_matched(fact, changes, row_key, updated, check_size=True)
     if detect == "values":
         # Compared on a narrow projection of the fact; only rows whose values
         # really differ reach the (size-checked) update join.
@@ -156,9 +165,9 @@ def update_order_lines(fact: DataFrame, candidates: DataFrame, detect: str = "he
             _line_changes(candidates)
             .join(stored, ["order_id", "order_line_id"])
             .where(differs)
-            .select("sk_order_line", "last_edited_when", "quantity", "unit_price")
+            .select(*row_key, "last_edited_when", "quantity", "unit_price")
         )
-        return update_matched(fact, changes, ["sk_order_line"], updated, check_size=True)
+        return update_matched(fact, changes, row_key, updated, check_size=True)
     raise ValueError(f"detect must be 'header' or 'values', not {detect!r}")
 
 
@@ -176,15 +185,19 @@ def load_fact_orders(
 
     ``fact=None`` is an empty fact (the first run).  The extract joined to
     its headers and both dimensions feeds both the insert and the update,
-    so it is written once and read twice.
+    so it is written once and read twice.  Stored and new lines are treated
+    apart: joins on the order id then need no shuffle of a fact stored in
+    buckets by it.  New lines have a header, so none of them is deleted.
     """
     candidates = materialize(
         order_line_candidates(headers, lines, dim_products, customer_lookup(dim_customer, pick), year_shift),
         "order_line_candidates",
     )
-    inserted = insert_order_lines(fact, candidates)
-    deactivated = soft_delete(inserted, headers, "order_id", "order_status", INACTIVE)
-    return update_order_lines(deactivated, candidates, detect)
+    new_lines = update_order_lines(unseen_order_lines(fact, candidates), candidates, detect)
+    if fact is None:
+        return new_lines
+    deactivated = soft_delete(fact, headers, "order_id", "order_status", INACTIVE)
+    return update_order_lines(deactivated, candidates, detect).unionByName(new_lines)
 
 
 # ---------------------------------------------------------------- web visits
@@ -258,7 +271,7 @@ def load_fact_webvisits(fact: DataFrame | None, staged_hits: DataFrame, dim_cust
     stored = fact.select("sk_customer", "visit_date").distinct()
     new_rows = rows.join(stored, ["sk_customer", "visit_date"], "left_anti")
     keyed = assign_surrogate_keys(new_rows, "sk_webvisit", max_key(fact, "sk_webvisit"), VISIT_ORDER)
-    return fact.unionByName(keyed.select(columns))
+    return fact.unionByName(keyed.select(columns), allowMissingColumns=True)
 
 
 def recount_fact_webvisits(fact: DataFrame | None, staged_hits: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -279,7 +292,11 @@ def recount_fact_webvisits(fact: DataFrame | None, staged_hits: DataFrame, dim_c
     both = fact.alias("f").join(rows.alias("r"), cond, "full_outer")
     merged = both.select(
         F.col("f.sk_webvisit").alias("sk_webvisit"),
-        *[F.coalesce(F.col(f"r.{c}"), F.col(f"f.{c}")).alias(c) for c in fact.columns if c != "sk_webvisit"],
+        *[
+            F.coalesce(F.col(f"r.{c}"), F.col(f"f.{c}")).alias(c) if c in rows.columns else F.col(f"f.{c}").alias(c)
+            for c in fact.columns
+            if c != "sk_webvisit"
+        ],
     )
     # The stored key is NULL exactly for new groups.
     known = merged.where(F.col("sk_webvisit").isNotNull())

@@ -34,9 +34,20 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def create_warehouse(spark: SparkSession, root: str, ns: Namespaces = Namespaces()) -> None:
-    """Create the three namespaces and every table, empty, where absent."""
+def create_warehouse(
+    spark: SparkSession, root: str, ns: Namespaces = Namespaces(), order_buckets: int | None = None
+) -> None:
+    """Create the three namespaces and every table, empty, where absent.
+
+    Both facts are partitioned by month; orders lie in ``order_buckets``
+    buckets by order id (default: one per core of the cluster).
+    """
     root = root.rstrip("/")
+    buckets = order_buckets or spark.sparkContext.defaultParallelism
+    layouts = {
+        "fact_orders": f"PARTITIONED BY (fact_month) CLUSTERED BY (order_id) INTO {buckets} BUCKETS",
+        "fact_webvisits": "PARTITIONED BY (fact_month)",
+    }
     groups = [
         (ns.source, "source", schemas.SOURCES),
         (ns.staging, "staging", STAGING_TABLES),
@@ -45,9 +56,10 @@ def create_warehouse(spark: SparkSession, root: str, ns: Namespaces = Namespaces
     for db, folder, tables in groups:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/{folder}'")
         for name, schema in tables.items():
+            month = ", `fact_month` int" if name in layouts else ""
             spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {db}.{name} ({_ddl(schema)}) USING parquet "
-                f"LOCATION '{root}/{folder}/{name}'"
+                f"CREATE TABLE IF NOT EXISTS {db}.{name} ({_ddl(schema)}{month}) USING parquet "
+                f"{layouts.get(name, '')} LOCATION '{root}/{folder}/{name}'"
             )
 
 
@@ -72,6 +84,18 @@ def days_outside_calendar(calendar: DataFrame, order_headers: DataFrame, staged_
     return counted.join(covered, "day", "left_anti").select("source", "day", "rows")
 
 
+def monthly_sales_sql(as_of: str, ns: Namespaces = Namespaces()) -> str:
+    """Sales by month of the year before the date ``as_of`` (an SQL expression), from that year's months only."""
+    dw = ns.warehouse
+    return f"""
+            SELECT d.the_month_name, d.the_year,
+                   CAST(SUM(f.quantity * f.unit_price) AS DECIMAL(38,2)) AS sales_value,
+                   COUNT(DISTINCT f.order_id) AS no_orders
+            FROM {dw}.fact_orders f JOIN {dw}.dim_date d ON f.order_date = d.sk_date
+            WHERE f.fact_month BETWEEN (year({as_of}) - 1) * 100 + 1 AND (year({as_of}) - 1) * 100 + 12
+            GROUP BY d.the_month_name, d.the_year"""
+
+
 def report_views_sql(ns: Namespaces = Namespaces()) -> dict[str, str]:
     """Spark SQL of the three published reports, as views over the warehouse.
 
@@ -80,13 +104,7 @@ def report_views_sql(ns: Namespaces = Namespaces()) -> dict[str, str]:
     """
     dw = ns.warehouse
     return {
-        "sales_by_month_last_year": f"""
-            SELECT d.the_month_name, d.the_year,
-                   CAST(SUM(f.quantity * f.unit_price) AS DECIMAL(38,2)) AS sales_value,
-                   COUNT(DISTINCT f.order_id) AS no_orders
-            FROM {dw}.fact_orders f JOIN {dw}.dim_date d ON f.order_date = d.sk_date
-            WHERE d.the_year = year(current_date()) - 1
-            GROUP BY d.the_month_name, d.the_year""",
+        "sales_by_month_last_year": monthly_sales_sql("current_date()", ns),
         "most_popular_devices": f"""
             SELECT CAST(ROW_NUMBER() OVER (ORDER BY visits DESC, device ASC NULLS LAST) AS INT) AS rank_no,
                    device, visits
@@ -118,9 +136,18 @@ def report_views_sql(ns: Namespaces = Namespaces()) -> dict[str, str]:
 
 
 def register_report_views(spark: SparkSession, ns: Namespaces = Namespaces()) -> None:
-    """Create or replace the report views in the warehouse namespace."""
+    """Create or replace the report views in the warehouse namespace.
+
+    The monthly report of any other year is the session's table function
+    ``sales_by_month(as_of)``.
+    """
     for name, sql in report_views_sql(ns).items():
         spark.sql(f"CREATE OR REPLACE VIEW {ns.warehouse}.{name} AS {sql}")
+    columns = "the_month_name STRING, the_year INT, sales_value DECIMAL(38,2), no_orders BIGINT"
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION sales_by_month(as_of DATE) RETURNS TABLE({columns}) "
+        f"RETURN {monthly_sales_sql('as_of', ns)}"
+    )
 
 
 def setup_warehouse(

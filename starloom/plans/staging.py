@@ -26,20 +26,25 @@ def classify_leads(raw: DataFrame) -> DataFrame:
     """Lead rows with blank cells as NULL, a parsed birth date and a reject reason.
 
     A row is rejected when its first name is missing or its birth date text
-    is present but not a real ``d/M/yyyy`` date.  ``reject_reason`` is NULL
-    for accepted rows.
+    is present but not a real ``d/M/yyyy`` date, or when the sheet's reader
+    found it ``malformed``.  ``reject_reason`` is NULL for accepted rows.
     """
+    broken = F.col("malformed") if "malformed" in raw.columns else F.lit(None).cast("string")
     cleaned = raw.select(
+        broken.alias("malformed"),
         *[blank_to_null(c).alias(c) for c in LEAD_TEXT_COLUMNS],
         blank_to_null("birth_date").alias("birth_date_text"),
     )
     birth = parse_day_first("birth_date_text")
-    reason = F.when(F.col("first_name").isNull(), F.lit("missing first name")).when(
+    reason = F.when(F.col("malformed").isNotNull(), F.lit("malformed row")).when(
+        F.col("first_name").isNull(), F.lit("missing first name")
+    ).when(
         F.col("birth_date_text").isNotNull() & birth.isNull(), F.lit("invalid birth date")
     )
     return cleaned.select(
         "first_name", "last_name", "full_name", "document",
         birth.alias("birth_date"), "campaign", "birth_date_text", reason.alias("reject_reason"),
+        *(["malformed"] if "malformed" in raw.columns else []),
     )
 
 

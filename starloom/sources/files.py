@@ -12,20 +12,24 @@ _LEAD_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in
 _LEAD_NAMES = ["first_name", "last_name", "full_name", "document", "birth_date", "campaign"]
 
 
-def read_leads_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_leads_csv(spark: SparkSession, path: str | list[str], malformed: bool = False) -> DataFrame:
     """Read the lead sheet as six text columns (UTF-8, header, optional BOM).
 
     Types are never inferred: dates stay text until staging parses them.
+    With ``malformed``, a seventh column of that name holds the raw text of
+    rows with too many or too few cells, for the quarantine.
     """
+    schema = T.StructType([*_LEAD_CSV_SCHEMA, T.StructField("malformed", T.StringType())]) if malformed else _LEAD_CSV_SCHEMA
     df = (
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
         .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
-        .schema(_LEAD_CSV_SCHEMA)
+        .option("columnNameOfCorruptRecord", "malformed")
+        .schema(schema)
         .csv(path)
     )
-    return df.select([F.col(c).alias(n) for c, n in zip(LEAD_CSV_COLUMNS, _LEAD_NAMES)])
+    return df.select([F.col(c).alias(n) for c, n in zip(LEAD_CSV_COLUMNS, _LEAD_NAMES)] + df.columns[6:])
 
 
 def read_lookup_csv(
@@ -96,7 +100,13 @@ def scan_with_positions(text_df: DataFrame) -> DataFrame:
     )
 
 
-def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file below a folder (or matching a pattern) as ``path``; none is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select("path")
+
+
+def read_log_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read rotated log files as ``(file_name, line_no, line)`` rows.
 
     The per-split offsets hold one row per split, so adaptive execution
