@@ -9,6 +9,7 @@ Windows whose words and values are all the same count in any case.
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ UNITS = frozenset(
 )
 _NAME, _NUMBER, _UNIT, _ENDS = 1, 2, 4, 8
 _FLAGS = 15
+# Scripts written without spaces: each character counts as a word.
+_UNSPACED = re.compile("([\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff])")
 _EDGES = string.punctuation + "«»“”‘’„…–—¿¡"
 
 
@@ -67,7 +70,8 @@ def template(text: str | None, words: _Words) -> tuple[np.ndarray, np.ndarray, l
     A capital marks a name only inside a sentence.  Names in a row are one
     placeholder; a unit counts only after a number.
     """
-    raw = (text or "").split()
+    text = text or ""
+    raw = (text if text.isascii() else _UNSPACED.sub(r" \1 ", text)).split()
     codes = np.fromiter(map(words.__getitem__, raw), np.uint64, len(raw))
     kind = (codes & np.uint64(_FLAGS)).astype(np.uint8)
     before = np.concatenate([[_ENDS], kind[:-1]]).astype(np.uint8) if len(raw) else kind
@@ -219,10 +223,11 @@ def find_leaks(
     agrees = F.filter("windows", lambda w: ~F.exists(w["slots"], lambda s: _differs(s) & F.array_contains("unclear", s["item"])))
     changed = F.exists("windows", lambda w: F.exists(w["slots"], _differs))
     return (
-        lined.select(key, "item", "width", changed.alias("changed"), F.size(F.array_distinct(agrees["item_at"])).alias("n"))
-        .where("n > 0")
+        lined.select(key, "item", "width", changed.alias("changed"), F.array_distinct(agrees["item_at"]).alias("held"))
+        .select(key, "item", "width", "changed", F.size("held").alias("n"), F.explode("held").alias("item_at"))
         .groupBy(key, "item", "width")
-        .agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.bool_or("changed").alias("changed"))
+        # A window of the item counts once, however often the document repeats it.
+        .agg(F.count_distinct("item_at").alias("n"), F.max("n").alias("most"), F.bool_or("changed").alias("changed"))
         .join(counts, ["item", "width"])
         .withColumn("share", F.least(F.lit(1.0), F.col("n") / F.col("n_windows")))
         .where(F.when(F.col("whole"), F.col("most") == F.col("n_windows")).otherwise(F.col("share") >= how.least_share))

@@ -63,6 +63,8 @@ class Element:
     inside: bool = False
     # Whether its name or role settles the purpose; classes and ids only speak for it.
     settled: bool = False
+    # Whether a class or id around it names another purpose than the article.
+    apart: bool = False
     own: int = 0
     linked: int = 0
 
@@ -100,7 +102,8 @@ class _Page(HTMLParser):
             number = len(self.elements)
             marked = tag in ("article", "main") or given.get("itemprop") == "articleBody"
             around = self.elements[parent]
-            self.elements.append(Element(parent, tag, role, marked, around.inside or around.role == "article", settled=settled))
+            inside = around.inside or around.role == "article"
+            self.elements.append(Element(parent, tag, role, marked, inside, settled=settled))
         if starts:
             self._flush()
         self.open.append((tag, number, starts, unseen, linked or tag == "a"))
@@ -151,7 +154,7 @@ def _role(tag: str, attrs: dict[str, str | None], in_article: bool) -> tuple[str
     if tag == "header" and in_article:
         return "none", False
     if tag in _ROLE_OF and tag != "main":
-        return _ROLE_OF[tag], True
+        return _ROLE_OF[tag], _ROLE_OF[tag] != "form"
     if given := _named_roles(attrs.get("role")) - {"article"}:
         return min(given, key=list(ROLES).index), True
     found = set().union(*[_named_roles(attrs.get(name)) for name in ("role", "class", "id")])
@@ -178,14 +181,35 @@ def read_page(html: str | None) -> _Page:
     page.feed(_OPEN_END.sub("", html or ""))
     page.close()
     page._flush()
+    _set_apart(page.elements)
     return page
 
 
+def _set_apart(elements: list[Element]) -> None:
+    """What lies in comments or a sidebar is one more of them; a form may hold the whole page."""
+    for e in elements[1:]:
+        around = elements[e.parent]
+        e.apart = e.role != "article" and not e.marked and (around.apart or around.role not in ("none", "article", "form"))
+
+
+def _free_largest(elements: list[Element]) -> None:
+    """Take away the class or id that keeps the most text apart."""
+    words = [e.own - e.linked for e in elements]
+    for i in range(len(elements) - 1, 0, -1):
+        words[elements[i].parent] += words[i]
+    named = [i for i, e in enumerate(elements) if e.role not in ("none", "article") and not e.settled]
+    if named:
+        elements[max(named, key=words.__getitem__)].role = "none"
+        _set_apart(elements)
+
+
 def _evidence(e: Element) -> tuple[tuple[str, str], ...]:
     """What is seen of an element, apart from its neighbours; one without text of its own shows only its role."""
     role = ("role", e.role)
     if not e.own:
         return (role,)
+    if e.apart:
+        return role, ("apart", "")
     kind = "heading" if re.fullmatch("h[1-6]", e.tag) else e.tag if e.tag in ("p", "li", "td", "pre", "blockquote") else "other"
     links = "none" if not e.linked else "some" if 3 * e.linked < e.own else "many"
     return role, ("kind", kind), ("links", links), ("size", "short" if e.own < 10 else "long")
@@ -266,6 +290,8 @@ def page_model(counts: dict[tuple[str, str, int], float], weight: float = 100.0)
     }
     # A class or id weighs as much as about two long paragraphs.
     seen |= {("role", role, int(role != "article")): -8.0 for role in ROLES}
+    # However much text a part with another purpose holds, it does not speak for the article.
+    seen["apart", "", 1] = -1.0
     follows = {}
     for inside in (False, True):
         of = [counts.get((f"child {inside}", "", label), 0.0) for label in (0, 1)]
@@ -301,7 +327,7 @@ def fit_pages(pages: DataFrame, html: str = "html") -> PageModel:
                     if e.role in ("none", "article") and labels[e.parent]:
                         counts[f"child {e.inside}", "", labels[i]] += 1
                     if inner[i] == labels[i]:
-                        counts.update((*what, labels[i]) for what in _evidence(e) if what[0] != "role")
+                        counts.update((*what, labels[i]) for what in _evidence(e) if what[0] not in ("role", "apart"))
             keys = list(counts)
             columns = [pa.array([k[i] for k in keys], (pa.string(), pa.string(), pa.int32())[i]) for i in range(3)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts.values(), pa.int64())], names=["f", "v", "y", "n"])
@@ -311,10 +337,18 @@ def fit_pages(pages: DataFrame, html: str = "html") -> PageModel:
 
 
 def page_text(html: str | None, model: PageModel) -> str:
-    """The article's blocks in page order, one on a line."""
+    """The article's blocks in page order, one on a line.
+
+    Where nothing would be left, the class or id that keeps the most text apart
+    is ignored: it may stand around the whole page.
+    """
     page = read_page(html)
-    part = model.part_of_article(page.elements)
-    return "\n".join(text for number, text in page.texts if part[number] >= 0.5)
+    for _ in range(2):
+        part = model.part_of_article(page.elements)
+        if found := [text for number, text in page.texts if part[number] >= 0.5]:
+            break
+        _free_largest(page.elements)
+    return "\n".join(found)
 
 
 def extract_text(pages: DataFrame, model: PageModel, keep: list[str], html: str = "html", text: str = "text") -> DataFrame:

@@ -130,7 +130,9 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str, fit_pages: int = 2000) -> DataFrame:
     """The main text of every page, with a model fitted on at most ``fit_pages`` of them."""
     pages = _table(spark, source_dir, "pages")
-    model = html_text.fit_pages(pages.select("html").limit(fit_pages))
+    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(fit_pages)
+    # Bounded by `fit_pages`, so it may be broadcast.
+    model = html_text.fit_pages(pages.select("page_id", "html").join(F.broadcast(chosen), "page_id"))
     return html_text.extract_text(pages, model, ["page_id", "url"]).withColumn("n_chars", F.length("text").cast("long"))
 
 

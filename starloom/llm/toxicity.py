@@ -5,7 +5,8 @@ Dirichlet priors that fall back from the word to ever shorter beginnings.  A
 linear scan finds all maximal segments of a text.  How high segments reach by
 chance in clean texts of a given length follows an extreme-value distribution;
 the excess over it, summed over a text's significant segments, becomes its
-score.
+score.  Chance and score are calibrated on texts whose own words did not
+take part: each half of the sample is measured with what the other taught.
 """
 
 from __future__ import annotations
@@ -115,18 +116,20 @@ def _segments(text: str | None, scores: WordScores) -> tuple[int, list[tuple[int
 
 def _count_features(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in frames:
-        counts = (Counter(), Counter())
-        for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-            counts[label].update(_WORD.findall((text.as_py() or "").lower()))
-        found: dict[str, list[int]] = {}
-        for label, words in enumerate(counts):
-            for word, n in words.items():
-                for name in features(word):
-                    found.setdefault(name, [0, 0])[label] += n
+        counts = ((Counter(), Counter()), (Counter(), Counter()))
+        for text, label, half in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            counts[half][label].update(_WORD.findall((text.as_py() or "").lower()))
+        found: dict[tuple[str, int], list[int]] = {}
+        for half, of_half in enumerate(counts):
+            for label, words in enumerate(of_half):
+                for word, n in words.items():
+                    for name in features(word):
+                        found.setdefault((name, half), [0, 0])[label] += n
+        names, halves = zip(*found) if found else ((), ())
         clean, toxic = zip(*found.values()) if found else ((), ())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(found), pa.string()), pa.array(clean, pa.int64()), pa.array(toxic, pa.int64())],
-            names=["feature", "clean", "toxic"],
+            [pa.array(names, pa.string()), pa.array(halves, pa.int32()), pa.array(clean, pa.int64()), pa.array(toxic, pa.int64())],
+            names=["feature", "half", "clean", "toxic"],
         )
 
 
@@ -175,19 +178,21 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     The driver receives the counts of features and a few numbers for each
     text, both bounded by the sample.  Without both labels, every text scores 0.5.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    # Equal texts fall into the same half.
+    half = F.pmod(F.xxhash64(text), F.lit(2)).cast("int").alias("half")
+    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), half).where("label in (0, 1)")
     counts = (
-        rows.mapInArrow(_count_features, "feature string, clean long, toxic long")
-        .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(F.col("clean") + F.col("toxic") >= how.least_count)
+        rows.mapInArrow(_count_features, "feature string, half int, clean long, toxic long")
+        .groupBy("feature", "half").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .toPandas()
     )
-    known, default = _word_scores(counts, how)
+    known, default = _word_scores(counts.groupby("feature", as_index=False)[["clean", "toxic"]].sum(), how)
+    by_half = [_word_scores(counts.loc[counts["half"] != h, ["feature", "clean", "toxic"]], how) for h in (0, 1)]
 
     def measure(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = WordScores(known, default)
+        scores = [WordScores(*learnt) for learnt in by_half]
         for batch in frames:
-            found = [_segments(t.as_py(), scores) for t in batch.column(0)]
+            found = [_segments(t.as_py(), scores[h]) for t, h in zip(batch.column(0), batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(1), pa.array([n for n, _ in found], pa.int64()),
                  pa.array([[s for *_, s in spans] for _, spans in found], pa.list_(pa.float64()))],
