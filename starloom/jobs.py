@@ -22,7 +22,7 @@ from starloom.operators.keys import assign_surrogate_keys, materialize
 from starloom.plans import refresh
 from starloom.plans.setup import Namespaces, days_outside_calendar, setup_warehouse, write_calendar
 from starloom.plans.versions import open_warehouse
-from starloom.plans import audits, cascades, months, networks, reports, sessions, traffic
+from starloom.plans import activity, audits, cascades, months, networks, reports, sessions, traffic
 from starloom.plans import dimensions as dims
 from starloom.plans import facts
 from starloom.plans.dimensions import empty_table
@@ -372,6 +372,17 @@ def dropped_late_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.dropped_late_visits(w.fact_webvisits_recount, w.fact_webvisits)
 
 
+def active_customers_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who visited or bought within the last day, week and 30 days, for each day with activity.
+
+    Also stores each customer's latest days, from which later days go on.
+    """
+    w = _w(spark, source_dir)
+    days = materialize(activity.activity_days(w.fact_webvisits_recount, w.fact_orders, w.dim_customer), "activity_days")
+    activity.latest_days(days).write.parquet(f"{_warehouse_root(spark)}/latest-activity-{uuid.uuid4().hex}")
+    return activity.active_customers(days)
+
+
 def visit_to_order_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days from each visiting customer's first web visit to their next order."""
     w = _w(spark, source_dir)
