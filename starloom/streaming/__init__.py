@@ -6,6 +6,7 @@ from starloom.streaming.logs import (
     read_batches,
     stream_daily_visits,
     stream_device_counts,
+    stream_fact_webvisits,
 )
 
 __all__ = [
@@ -14,4 +15,5 @@ __all__ = [
     "read_batches",
     "stream_daily_visits",
     "stream_device_counts",
+    "stream_fact_webvisits",
 ]

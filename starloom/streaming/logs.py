@@ -19,13 +19,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.functions.dates import date_key
 from starloom.functions.text import text_key
 from starloom.functions.weblog import device_of
-from starloom.operators.keys import materialize
+from starloom.operators.keys import materialize, max_key
 from starloom.plans.staging import STAGED_HIT_COLUMNS, classify_log_lines, rows_where
-from starloom.plans.facts import utc_day
+from starloom.plans.facts import load_fact_webvisits, utc_day
+from starloom.plans.months import is_new, tracked, untracked
+from starloom.schemas import FACT_WEBVISITS
 from starloom.sources.files import log_file_name, number_lines, scan_with_positions
 
 # The state store provider used when the session has none configured.
@@ -110,6 +114,55 @@ def ingest_new_logs(
     return writer.start()
 
 
+def stream_fact_webvisits(
+    spark: SparkSession,
+    log_dir: str,
+    dim_customer: DataFrame,
+    fact_dir: str,
+    quarantine_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Load the visit fact as log files arrive, each whole and in the order of their names.
+
+    The result is that of the daily load: the first file with a customer-day
+    decides its hits, later ones are dropped.  What earlier batches stored is
+    the state, so nothing is kept beside the fact itself; a batch that is
+    replayed after a stop replaces its own rows and looks only at those before
+    it.  Malformed lines go to ``quarantine_dir``.  Read the fact with
+    :func:`read_batches`.
+    """
+    customers = materialize(dim_customer.select("sk_customer", "username"), "stream_customers")
+    columns = FACT_WEBVISITS.fieldNames()
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        classified = classify_log_lines(number_lines(scan_with_positions(batch))).withColumnRenamed("host", "remote_host")
+        lines = materialize(classified.withColumn("line", F.when(~F.col("valid"), F.col("line"))), "stream_lines")
+        _write_batch(lines.where("not valid").select("file_name", "line_no", "line"), quarantine_dir, batch_id)
+        hits = lines.where("valid")
+        earlier = None
+        if batch_id > 0:
+            # Only days that the batch brings are looked up; the files of others are skipped by their statistics.
+            day = date_key(utc_day("received_at"))
+            first, last = hits.agg(F.min(day), F.max(day)).first()
+            stored = spark.read.schema(T.StructType([*FACT_WEBVISITS, T.StructField("batch_id", T.LongType())])).parquet(fact_dir)
+            earlier = tracked(stored.where(F.col("batch_id") < batch_id), columns)
+            start_after = max_key(earlier, "sk_webvisit")
+            earlier = earlier.where(F.col("visit_date").between(first or 0, last or 0))
+        rows = load_fact_webvisits(earlier, hits, customers) if earlier is not None else untracked(load_fact_webvisits(None, hits, customers))
+        new_rows = rows.where(is_new()).select(columns)
+        if earlier is not None:
+            # Keys go on from the whole fact, not from the days looked up.
+            shift = start_after - max_key(earlier, "sk_webvisit")
+            new_rows = new_rows.withColumn("sk_webvisit", F.col("sk_webvisit") + F.lit(shift))
+        _write_batch(new_rows.sortWithinPartitions("visit_date"), fact_dir, batch_id)
+
+    lines = _log_stream(spark, log_dir, files_per_batch).select("value", "_metadata")
+    writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
 def _named_hits(spark: SparkSession, log_dir: str, files_per_batch: int | None) -> DataFrame:
     """Valid hits of named users in the stream, with their username key and device."""
     text = _log_stream(spark, log_dir, files_per_batch)

@@ -93,3 +93,27 @@ def test_late_tolerance_drops_only_lines_older_than_it(spark, scratch):
     got = sorted((str(r["visit_date"]), r["hits"]) for r in streaming.latest_counts(
         spark, out, ["sk_customer", "visit_date", "device"]).collect())
     assert got == [("2025-11-10", 3), ("2025-11-11", 1)]
+
+
+def test_streamed_visits_equal_the_daily_load_after_a_restart(spark, scratch):
+    from starloom.plans.facts import load_fact_webvisits
+
+    logs, fact, quarantine, ckpt = (os.path.join(scratch, n) for n in ("logs", "fact", "quarantine", "ckpt"))
+    os.makedirs(logs)
+    people = _customers(spark)
+
+    def run():
+        streaming.stream_fact_webvisits(spark, logs, people, fact, quarantine, ckpt).awaitTermination()
+
+    _write(logs, "access-20251101-web00.log", [_hit("ana", 1, 1), _hit("ana", 1, 1), "garbage", _hit("bo", 1, 2, "-")])
+    run()
+    # A late hit for a loaded day is dropped, one for another day counts.
+    _write(logs, "access-20251102-web00.log", [_hit("ana", 1, 23), _hit("bo", 2, 3), _hit("-", 2, 4)])
+    _write(logs, "access-20251103-web00.log", [_hit("bo", 2, 5), _hit("ana", 3, 1), _hit("nobody", 3, 1)])
+    run()
+    run()
+    got = streaming.read_batches(spark, fact, schemas.FACT_WEBVISITS).select(schemas.FACT_WEBVISITS.fieldNames()).collect()
+    expected = load_fact_webvisits(None, stage_weblogs(read_log_lines(spark, logs))[0], people).collect()
+    assert sorted(str(r[1:]) for r in got) == sorted(str(r[1:]) for r in expected) and len(got) == 4
+    assert len({r["sk_webvisit"] for r in got}) == 4
+    assert [r["line"] for r in spark.read.parquet(quarantine).collect()] == ["garbage"]
