@@ -16,11 +16,16 @@ from starloom.plans.staging import rows_where
 
 
 def clean_by_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Remove failing lines, then the documents that lost too much or fail as a whole."""
-    judged = quality_rules.clean_lines(docs).withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text")})
+    """Remove failing lines, then the documents that lost too much or fail as a whole.
+
+    Other columns keep their values, also those called like a measure.
+    """
+    # Packed, so that no measure takes the place of a column.
+    packed = docs.select("text", F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("_document"))
     # A plain filter would be pushed below and repeat all measures.
-    kept = rows_where(judged, F.col("kept"), docs.columns)
-    return kept.select(*[F.col(c).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
+    kept = rows_where(quality_rules.clean_lines(packed), F.col("kept"), ["clean_text", "_document"])
+    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text")}
+    return kept.select(*[new.get(c, F.col("_document").getField(c)).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
