@@ -181,13 +181,20 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     # Equal texts fall into the same half.
     half = F.pmod(F.xxhash64(text), F.lit(2)).cast("int").alias("half")
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), half).where("label in (0, 1)")
+    of_half = [F.sum(F.when(F.col("half") == h, F.col(c)).otherwise(0)).alias(f"{c}{h}") for h in (0, 1) for c in ("clean", "toxic")]
     counts = (
         rows.mapInArrow(_count_features, "feature string, half int, clean long, toxic long")
-        .groupBy("feature", "half").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .groupBy("feature").agg(*of_half)
+        .where(F.col("clean0") + F.col("toxic0") + F.col("clean1") + F.col("toxic1") >= how.least_count)
         .toPandas()
     )
-    known, default = _word_scores(counts.groupby("feature", as_index=False)[["clean", "toxic"]].sum(), how)
-    by_half = [_word_scores(counts.loc[counts["half"] != h, ["feature", "clean", "toxic"]], how) for h in (0, 1)]
+
+    def learn(*halves: int) -> tuple[dict[str, float], float]:
+        sums = {c: sum(counts[f"{c}{h}"] for h in halves) for c in ("clean", "toxic")}
+        return _word_scores(pd.DataFrame({"feature": counts["feature"], **sums}), how)
+
+    known, default = learn(0, 1)
+    by_half = [learn(1), learn(0)]
 
     def measure(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = [WordScores(*learnt) for learnt in by_half]
