@@ -22,6 +22,13 @@ BOILERPLATE = (
     "click here", "sign up for our newsletter", "subscribe to our newsletter", "share on facebook", "lorem ipsum",
     "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados",
 )
+# Entries of site menus, as they are written there.
+MENU_WORDS = (
+    "Home", "News", "Sport", "Sports", "Weather", "Business", "Politics", "Culture", "Travel", "Video", "Shop", "Products",
+    "Services", "Events", "Blog", "Jobs", "Careers", "About", "Contact", "Help", "Support", "Search", "Login", "Register",
+    "Sitemap", "Startseite", "Nachrichten", "Wetter", "Kontakt", "Hilfe", "Suche", "Anmelden", "Impressum", "Accueil",
+    "Actualités", "Météo", "Aide", "Recherche", "Connexion", "Inicio", "Noticias", "Deportes", "Contacto", "Ayuda", "Buscar",
+)
 
 
 @dataclass(frozen=True)
@@ -38,6 +45,12 @@ class LineRules:
     max_stutter: float = 0.25
     # A sentence of up to 14 words around one phrase is boilerplate.
     max_phrases: float = 0.07
+    # Half of the words, in a line of four or more without an end mark.
+    max_menu_words: float = 0.49
+    min_menu_words: int = 4
+    # A line of a menu written one entry a line.
+    max_entry_words: int = 3
+    max_entry_chars: int = 40
 
 
 def _occurrences(text: Column, marks: str | list[str]) -> Column:
@@ -121,11 +134,40 @@ def failed_rule(line: Column, rules: LineRules, phrases: bool = True) -> Column:
             | often(F.regexp_count(line, F.lit(r"[!?]+(?=\s|$)")), rules.max_marks),
             F.lit("punctuation"),
         )
-        .when(often(_occurrences(line, [f" {mark}" for mark in SEPARATORS]), rules.max_separators), F.lit("navigation"))
+        .when(
+            often(_occurrences(line, [f" {mark}" for mark in SEPARATORS]), rules.max_separators)
+            | (
+                ~_ends_with(line, ".!?…")
+                & (words >= rules.min_menu_words)
+                & often(F.regexp_count(line, F.lit(rf"\b(?:{'|'.join(MENU_WORDS)})\b")), rules.max_menu_words)
+            ),
+            F.lit("navigation"),
+        )
         .when((often(_phrases(F.lower(line)), rules.max_phrases) if phrases else F.lit(False)) | often(stutter, rules.max_stutter), F.lit("boilerplate"))
     )
 
 
+def _ends_with(line: Column, marks: str) -> Column:
+    return F.right(F.rtrim(line), F.lit(1)).isin(*marks)
+
+
+def menu_entry(line: Column, rules: LineRules) -> Column:
+    """Whether a line could be one entry of a menu: a few words with a capital first and no mark last."""
+    return (
+        (F.length(line) <= rules.max_entry_chars)
+        & (_occurrences(F.trim(line), " ") < rules.max_entry_words)
+        & line.rlike(r"^\s*\p{Lu}")
+        & ~_ends_with(line, ".!?…,;:-")
+    )
+
+
+def _in_menu(entries: Column, i: Column) -> Column:
+    """Whether place ``i`` lies in a run of three or more entries."""
+    before, after = F.get(entries, i - 1), F.get(entries, i + 1)
+    run = (before & after) | (before & F.get(entries, i - 2)) | (after & F.get(entries, i + 2))
+    return F.get(entries, i) & F.coalesce(run, F.lit(False))
+
+
 def _phrase(text: Column) -> Column:
     """Whether the text, in lower case, holds a boilerplate phrase."""
     found = F.lit(False)
@@ -149,20 +191,25 @@ def clean_lines(df: DataFrame, text: str = "text", rules: LineRules = LineRules(
     much repetition), ``clean_text`` (the lines that pass, NULL for a NULL
     text), ``lost`` (share of the text's characters in failing lines) and ``kept``.  A text without words fails.  Columns of ``df``
     called like the new ones are replaced.
+
+    Besides the lines that fail by themselves, three or more menu entries on
+    lines in a row are navigation.  Scripts without capitals have no such runs.
     """
     measured = measure_text(df, text)
-    lines = F.split(F.col(text), "\n")
+
+    def passing(phrases: bool) -> Column:
+        return F.filter("_parts", lambda line, i: ~_in_menu(F.col("_entries"), i) & failed_rule(line, rules, phrases).isNull())
+
     # Few documents hold a boilerplate phrase; only their lines are searched for it.
-    good = F.when(_phrase(F.col("_said")), F.filter(lines, lambda line: failed_rule(line, rules).isNull())).otherwise(
-        F.filter(lines, lambda line: failed_rule(line, rules, phrases=False).isNull())
-    )
+    good = F.when(_phrase(F.col("_said")), passing(True)).otherwise(passing(False))
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
     return (
-        measured.withColumn("_said", F.lower(text))
+        measured.withColumns({"_said": F.lower(text), "_parts": F.split(F.col(text), "\n")})
+        .withColumn("_entries", F.transform("_parts", lambda line: menu_entry(line, rules)))
         .withColumns({"base_failed": base_failed, "clean_text": F.array_join(good, "\n")})
         .withColumn("lost", F.coalesce(1 - F.length("clean_text") / F.nullif(F.length(text), F.lit(0)), F.lit(0.0)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= rules.max_lost))
-        .drop("_said")
+        .drop("_said", "_parts", "_entries")
     )
