@@ -70,7 +70,8 @@ def assign_surrogate_keys(
     for f in range(max(counts, default=-1) + 1):
         offsets.append(running)
         running += counts.get(f, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), file_index + 1) if offsets else F.lit(0)
+    # One literal for all files, so that the plan stays small however many were written.
+    offset = F.get(F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<long>"), file_index)
     return fixed.select(
         (F.lit(start_after).cast("long") + offset + F.col("_metadata.row_index") + 1).alias(key),
         *[F.col(c) for c in fixed.columns],

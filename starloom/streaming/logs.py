@@ -78,6 +78,16 @@ def latest_counts(spark: SparkSession, folder: str, keys: list[str]) -> DataFram
     return latest
 
 
+def _parsed_once(numbered: DataFrame) -> DataFrame:
+    """A batch's hits and malformed lines, written once so that both sinks read the same parse.
+
+    The raw text is kept for malformed lines only.
+    """
+    classified = classify_log_lines(numbered).withColumnRenamed("host", "remote_host")
+    raw = F.when(~F.col("valid"), F.col("line"))
+    return materialize(classified.select("valid", *STAGED_HIT_COLUMNS, raw.alias("line")), "stream_lines")
+
+
 def ingest_new_logs(
     spark: SparkSession,
     log_dir: str,
@@ -100,13 +110,9 @@ def ingest_new_logs(
         # Inside a micro-batch the input is a plain file scan again, so scan
         # positions follow file order within each split.
         numbered = number_lines(scan_with_positions(batch))
-        classified = classify_log_lines(numbered).withColumnRenamed("host", "remote_host")
-        _write_batch(rows_where(classified, F.col("valid"), STAGED_HIT_COLUMNS), staged_dir, batch_id)
-        rejected = rows_where(
-            classified.withColumn("reject_reason", F.lit("malformed line")),
-            ~F.col("valid"),
-            ["file_name", "line_no", "line", "reject_reason"],
-        )
+        lines = _parsed_once(numbered)
+        _write_batch(lines.where("valid").select(STAGED_HIT_COLUMNS), staged_dir, batch_id)
+        rejected = lines.where("not valid").select("file_name", "line_no", "line", F.lit("malformed line").alias("reject_reason"))
         _write_batch(rejected, quarantine_dir, batch_id)
 
     writer = lines.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint_dir)
@@ -137,8 +143,7 @@ def stream_fact_webvisits(
     columns = FACT_WEBVISITS.fieldNames()
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_log_lines(number_lines(scan_with_positions(batch))).withColumnRenamed("host", "remote_host")
-        lines = materialize(classified.withColumn("line", F.when(~F.col("valid"), F.col("line"))), "stream_lines")
+        lines = _parsed_once(number_lines(scan_with_positions(batch)))
         _write_batch(lines.where("not valid").select("file_name", "line_no", "line"), quarantine_dir, batch_id)
         hits = lines.where("valid")
         earlier = None
