@@ -71,7 +71,7 @@ def assign_surrogate_keys(
         offsets.append(running)
         running += counts.get(f, 0)
     # One literal for all files, so that the plan stays small however many were written.
-    offset = F.get(F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<long>"), file_index)
+    offset = F.get(F.split(F.lit(",".join(map(str, offsets or [0]))), ",").cast("array<long>"), file_index)
     return fixed.select(
         (F.lit(start_after).cast("long") + offset + F.col("_metadata.row_index") + 1).alias(key),
         *[F.col(c) for c in fixed.columns],

@@ -35,6 +35,10 @@ def test_surrogate_keys_are_dense_and_independent_of_partitioning(spark):
         assert sorted(r["v"] for r in rows) == list(range(1000))
 
 
+def test_an_empty_batch_gets_no_keys(spark):
+    assert assign_surrogate_keys(spark.range(0).toDF("v"), "k", 5, ["v"]).collect() == []
+
+
 def test_ordered_keys_do_not_depend_on_partitioning(spark):
     base = spark.range(500).select((F.col("id") * 37 % 500).alias("v"), (F.col("id") % 7).alias("w"))
     seen = []
