@@ -55,7 +55,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     :func:`write_log_lines` names its first line in its path, so it is
     numbered without the others.  A line's number follows from that, the
     lines in earlier splits of the part and its place in its own split.
-    Only one row per split is aggregated; no file is gathered in one task.
+    Only one row per split is aggregated and broadcast; no file is gathered in
+    one task, and the lines themselves are not shuffled.
     """
     split_key = ["file_name", "file_path", "block_start"]
     splits = lines.groupBy(*split_key).agg(
@@ -70,7 +71,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     splits = splits.withColumn("first_line", F.coalesce(named.cast("long"), F.lit(1)))
     splits = splits.withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
     return lines.join(
-        splits.select(*split_key, "first_pos", "first_line", "lines_before"), split_key
+        F.broadcast(splits.select(*split_key, "first_pos", "first_line", "lines_before")), split_key
     ).select(
         "file_name",
         (F.col("first_line") + F.col("lines_before") + F.col("pos") - F.col("first_pos")).cast("long").alias("line_no"),
@@ -107,11 +108,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read rotated log files as ``(file_name, line_no, line)`` rows.
-
-    The per-split offsets hold one row per split, so adaptive execution
-    broadcasts them when they are small and shuffles them otherwise.
-    """
+    """Read rotated log files as ``(file_name, line_no, line)`` rows."""
     return number_lines(scan_with_positions(spark.read.text(path)))
 
 
