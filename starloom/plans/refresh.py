@@ -69,6 +69,20 @@ def too_wide(df: DataFrame) -> Column:
     return reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in known], F.lit(False))
 
 
+def judge_lines(raw: DataFrame) -> DataFrame:
+    """Parsed log lines with their reject reason and whether a text is too wide.
+
+    Accepted lines go on as hits; what only the quarantine needs, such as the
+    raw text, is NULL for them.
+    """
+    lines = classify_log_lines(raw).withColumnRenamed("host", "remote_host").withColumn("device", device_of("user_agent"))
+    reason = F.when(~F.col("valid"), F.lit("malformed line"))
+    lines = lines.withColumns({"reject_reason": reason, "too_wide": too_wide(lines)})
+    bad = F.col("too_wide") | F.col("reject_reason").isNotNull()
+    kept = [*schemas.STG_WEBLOGS.fieldNames(), "valid", "reject_reason", "too_wide"]
+    return lines.select([F.col(c) if c in kept else F.when(bad, F.col(c)).alias(c) for c in lines.columns])
+
+
 def _unstaged(spark: SparkSession, names: DataFrame, version: Version | None) -> DataFrame:
     """The rows of ``names`` whose ``file_name`` no published refresh has staged."""
     if not version or not version.staged:
@@ -170,9 +184,7 @@ def refresh_warehouse(
     if raw_leads is not None:
         leads = classify_leads(raw_leads)
         judged["marketing_leads"] = materialize(leads.withColumn("too_wide", too_wide(leads)), "judged_leads")
-    lines = classify_log_lines(raw_lines).withColumnRenamed("host", "remote_host").withColumn("device", device_of("user_agent"))
-    reason = F.when(~F.col("valid"), F.lit("malformed line"))
-    judged["access_log"] = materialize(lines.withColumns({"reject_reason": reason, "too_wide": too_wide(lines)}), "judged_lines")
+    judged["access_log"] = materialize(judge_lines(raw_lines), "judged_lines")
     if on_error == "raise" and any(rows.where("reject_reason is not null").limit(1).count() for rows in judged.values()):
         raise ValueError("rejected lead rows or malformed log lines; nothing was written")
     for name in ("companies", "customers", "products"):
