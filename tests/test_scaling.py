@@ -3,11 +3,31 @@
 All rows are made up for the tests.
 """
 
+import pytest
+
+from starloom import schemas
 from starloom.config import BROADCAST_BYTES, apply_session_defaults
+from starloom.plans.facts import daily_visit_counts
+from starloom.plans.refresh import judge_lines
+from starloom.plans.warehouse import shuffle_partitions
+from starloom.sources.files import read_log_lines
 
 BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 
 
+@pytest.fixture()
+def no_broadcast(spark):
+    """Joins as they are planned when no side is known to be small."""
+    before = spark.conf.get(BROADCAST)
+    spark.conf.set(BROADCAST, "-1")
+    yield
+    spark.conf.set(BROADCAST, before)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_broadcasts_are_capped_and_never_raised(spark):
     before = spark.conf.get(BROADCAST)
     try:
@@ -17,3 +37,31 @@ def test_broadcasts_are_capped_and_never_raised(spark):
             assert int(spark.conf.get(BROADCAST).rstrip("b")) == kept
     finally:
         spark.conf.set(BROADCAST, before)
+
+
+def test_numbering_lines_does_not_shuffle_them(spark, tmp_path, no_broadcast):
+    (tmp_path / "a.log").write_text("x\ny\n")
+    lines = read_log_lines(spark, str(tmp_path))
+    assert "SortMergeJoin" not in _plan(lines)
+    assert sorted(map(tuple, lines.collect())) == [("a.log", 1, "x"), ("a.log", 2, "y")]
+
+
+def test_hits_move_once_to_be_counted(spark, no_broadcast):
+    hits = spark.createDataFrame([], schemas.STG_WEBLOGS)
+    assert _plan(daily_visit_counts(hits, "drop")).count("Exchange hashpartitioning") == 3
+
+
+def test_accepted_lines_leave_their_text_behind(spark):
+    good = '10.0.0.1 - ana [01/Nov/2025:01:00:00 +0000] "GET / HTTP/1.1" 200 1 "-" "M (X11; L)"'
+    wide = good.replace("M (X11", "M" * 301 + " (X11")
+    raw = spark.createDataFrame([("f", i, line) for i, line in enumerate((good, wide, "garbage"))], schemas.ACCESS_LOG)
+    got = {r["line_no"]: r for r in judge_lines(raw).collect()}
+    assert (got[0]["line"], got[0]["request"], got[0]["remote_user"]) == (None, None, "ana")
+    assert (got[1]["line"], got[1]["request"], got[1]["too_wide"]) == (wide, "GET / HTTP/1.1", True)
+    assert (got[2]["line"], got[2]["reject_reason"]) == ("garbage", "malformed line")
+
+
+def test_shuffles_have_more_partitions_for_larger_sources():
+    state = (("in/access_log.parquet/a", 3 << 30, 0), ("in/access_log.parquet/b", 1 << 30, 0), ("in/other.parquet", 9 << 40, 0))
+    assert shuffle_partitions(state, 200) == 1024
+    assert shuffle_partitions(state[2:], 200) == 200
