@@ -112,13 +112,14 @@ def read_log_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return number_lines(scan_with_positions(spark.read.text(path)))
 
 
-def write_log_lines(lines: DataFrame, folder: str, lines_per_part: int = 1_000_000) -> None:
+def write_log_lines(lines: DataFrame, folder: str, lines_per_part: int = 1_000_000, compression: str = "none") -> None:
     """Append lines as text, in sub-folders ``file_name=<name>/first_line=<number>``.
 
     ``lines`` has ``file_name``, ``line_no`` and ``line``.  Each stretch of
     ``lines_per_part`` lines is written by one task as one file, so a large
     log file is spread over several, and :func:`read_log_lines` numbers them
-    back as given, together or one at a time.
+    back as given, together or one at a time.  ``compression`` names a codec
+    of Spark's text files; a compressed part is read by one task.
     """
     first = (F.floor((F.col("line_no") - 1) / lines_per_part) * lines_per_part + 1).cast("long")
     (
@@ -127,6 +128,7 @@ def write_log_lines(lines: DataFrame, folder: str, lines_per_part: int = 1_000_0
         .sortWithinPartitions("file_name", "first_line", "line_no")
         .select("file_name", "first_line", "line")
         .write.mode("append")
+        .option("compression", compression)
         .partitionBy("file_name", "first_line")
         .text(folder)
     )

@@ -10,7 +10,7 @@ from starloom.config import BROADCAST_BYTES, apply_session_defaults
 from starloom.plans.facts import daily_visit_counts
 from starloom.plans.refresh import judge_lines
 from starloom.plans.warehouse import shuffle_partitions
-from starloom.sources.files import read_log_lines
+from starloom.sources.files import read_log_lines, write_log_lines
 
 BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -48,7 +48,15 @@ def test_numbering_lines_does_not_shuffle_them(spark, tmp_path, no_broadcast):
 
 def test_hits_move_once_to_be_counted(spark, no_broadcast):
     hits = spark.createDataFrame([], schemas.STG_WEBLOGS)
-    assert _plan(daily_visit_counts(hits, "drop")).count("Exchange hashpartitioning") == 3
+    assert _plan(daily_visit_counts(hits, "drop")).count("Exchange hashpartitioning") == 1
+
+
+def test_compressed_logs_are_read_as_written(spark, scratch):
+    rows = [("a.log", number, f"line {number}") for number in range(1, 8)]
+    write_log_lines(spark.createDataFrame(rows, schemas.ACCESS_LOG), f"{scratch}/logs", lines_per_part=3, compression="lz4")
+    lines = read_log_lines(spark, f"{scratch}/logs")
+    assert all(path.endswith(".lz4") for path in lines.inputFiles())
+    assert sorted(map(tuple, lines.collect())) == rows
 
 
 def test_accepted_lines_leave_their_text_behind(spark):
