@@ -136,3 +136,23 @@ def test_odd_log_lines_neither_pass_nor_stop_a_job(spark):
         "no-date.log": (False, None), "access-99999999.log": (True, None),
     }
     assert log_file_audit(classified).count() == 2
+
+
+def test_log_fields_with_quotes_and_times_that_do_not_exist(spark):
+    # Made-up lines: quotes in a host, an escaped quote in an agent, odd days, seconds and zones.
+    line = '{} - ana [{}] "GET / HTTP/1.1" 200 1 "-" "{}"'
+    noon = "01/NOV/2025:12:00:00 "
+    cases = [
+        (line.format('a"b', noon + "+0000", "x"), 'a"b', "x", dt.datetime(2025, 11, 1, 12)),
+        (line.format("a", noon + "-0130", '\\"x'), "a", '\\"x', dt.datetime(2025, 11, 1, 13, 30)),
+        (line.format("a", noon + "+1800", "x"), "a", "x", dt.datetime(2025, 10, 31, 18)),
+        *[
+            (line.format("a", when, "x"), "a", "x", None)
+            for when in (noon + "+1801", noon + "+0060", "30/Feb/2025:12:00:00 +0000", "01/Ovd/2025:12:00:00 +0000",
+                         "01/Nov/2025:24:00:00 +0000", "01/Nov/2025:12:00:60 +0000")
+        ],
+        (line.format("a", noon + "+0000", 'x"y'), None, None, None),
+    ]
+    rows = spark.createDataFrame([("f", i, c[0]) for i, c in enumerate(cases)], "file_name string, line_no long, line string")
+    got = {r["line_no"]: (r["host"], r["user_agent"], r["received_at"]) for r in classify_log_lines(rows).collect()}
+    assert got == {i: c[1:] for i, c in enumerate(cases)}

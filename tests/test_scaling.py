@@ -9,7 +9,7 @@ from starloom import schemas
 from starloom.config import BROADCAST_BYTES, apply_session_defaults
 from starloom.plans.facts import daily_visit_counts
 from starloom.plans.refresh import judge_lines
-from starloom.plans.warehouse import shuffle_partitions
+from starloom.plans.warehouse import WarehouseBuild, shuffle_partitions
 from starloom.sources.files import read_log_lines, write_log_lines
 
 BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
@@ -73,3 +73,19 @@ def test_shuffles_have_more_partitions_for_larger_sources():
     state = (("in/access_log.parquet/a", 3 << 30, 0), ("in/access_log.parquet/b", 1 << 30, 0), ("in/other.parquet", 9 << 40, 0))
     assert shuffle_partitions(state, 200) == 1024
     assert shuffle_partitions(state[2:], 200) == 200
+
+
+def test_visits_are_counted_without_storing_every_parsed_line(spark, scratch):
+    line = '10.0.0.1 - ana [01/Nov/2025:01:00:00 +0000] "GET / HTTP/1.1" 200 1 "-" "M (X11; L)"'
+    rows = {
+        "access_log": ([("a.log", 1, line), ("a.log", 2, line), ("a.log", 3, "garbage")], schemas.ACCESS_LOG),
+        "companies": ([(1, "Acme", "Customer")], schemas.SOURCES["companies"]),
+        "customers": ([(7, "Ana", "01/02/1990", "D1", 1, "Peru", "Ana")], schemas.SOURCES["customers"]),
+    }
+    for name, (data, schema) in rows.items():
+        spark.createDataFrame(data, schema).write.parquet(f"{scratch}/in/{name}.parquet")
+    build = WarehouseBuild(spark, f"{scratch}/in")
+    assert [(r["username"], r["no_visits"]) for r in build.fact_webvisits_recount.collect()] == [("Ana", 2)]
+    assert "classified_log" not in vars(build)
+    assert build.classified_log.count() == 3
+    assert [r["no_visits"] for r in build.fact_webvisits.collect()] == [2]
