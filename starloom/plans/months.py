@@ -84,14 +84,11 @@ def changed_rows(fact: MonthlyFact, loaded: DataFrame) -> DataFrame:
     return materialize(rows.select(*fact.columns, fact.month().alias(MONTH), is_new().alias("added")), "changed_rows")
 
 
-def replaced_months(fact: MonthlyFact, stored: DataFrame | None, changes: DataFrame, months: list[int]) -> DataFrame:
+def replaced_months(fact: MonthlyFact, stored: DataFrame, changes: DataFrame, months: list[int]) -> DataFrame:
     """All rows of the given months after a load: the stored ones not in ``changes``, and those."""
-    rows = changes.select(*fact.columns, MONTH)
-    if stored is None:
-        return rows
     keys = [c for c in (fact.bucket_by, fact.key) if c]
     kept = stored.where(F.col(MONTH).isin(months)).join(changes.where(~F.col("added")).select(keys), keys, "left_anti")
-    return kept.select(*fact.columns, MONTH).unionByName(rows)
+    return kept.select(*fact.columns, MONTH).unionByName(changes.select(*fact.columns, MONTH))
 
 
 def write_months(fact: MonthlyFact, rows: DataFrame, folder: str, run: str, buckets: int = 0) -> str:
@@ -129,7 +126,16 @@ def count_changes(changes: DataFrame) -> dict[int, tuple[int, int]]:
 def store_load(
     spark: SparkSession, fact: MonthlyFact, stored: DataFrame | None, loaded: DataFrame, folder: str, run: str, buckets: int = 0
 ) -> tuple[dict[int, str], dict[int, tuple[int, int]]]:
-    """Write the months that a load changed; returns their folders and what was added and changed in each."""
+    """Write the months that a load changed; returns their folders and what was added and changed in each.
+
+    The rows of a first load are all new: they are written to their months at
+    once and counted there.
+    """
+    if stored is None:
+        path = write_months(fact, loaded.select(*fact.columns, fact.month().alias(MONTH)), folder, run, buckets)
+        written = spark.read.schema(f"{fact.key} bigint, {MONTH} int").parquet(path)
+        counts = {r[MONTH]: (r["count"], 0) for r in written.groupBy(MONTH).count().collect()}
+        return {month: f"{path}/{MONTH}={month}" for month in counts}, counts
     changes = changed_rows(fact, loaded)
     counts = count_changes(changes)
     if not counts:

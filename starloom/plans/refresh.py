@@ -104,7 +104,9 @@ def _new_lines(spark: SparkSession, inputs: Inputs, version: Version | None) ->
     """Log lines of files not staged before, and the names of these files."""
     if inputs.log_folder is None:
         lines = read_source_table(spark, inputs.source_dir, "access_log")
-        return _unstaged(spark, lines, version), _unstaged(spark, lines.select("file_name").distinct(), version)
+        names = materialize(_unstaged(spark, lines.select("file_name").distinct(), version), "new_log_files")
+        # The names alone tell whether there is any line to read.
+        return lines.where("false") if names.isEmpty() else _unstaged(spark, lines, version), names
     files = list_files(spark, inputs.log_folder).select("path", log_file_name(F.col("path")).alias("file_name"))
     new = _unstaged(spark, files, version)
     paths = [r["path"] for r in new.collect()]

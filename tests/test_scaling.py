@@ -3,11 +3,14 @@
 All rows are made up for the tests.
 """
 
+import re
+
 import pytest
 
 from starloom import schemas
 from starloom.config import BROADCAST_BYTES, apply_session_defaults
 from starloom.plans.facts import daily_visit_counts
+from starloom.plans.months import FACT_WEBVISITS, store_load
 from starloom.plans.refresh import judge_lines
 from starloom.plans.warehouse import WarehouseBuild, shuffle_partitions
 from starloom.sources.files import read_log_lines, write_log_lines
@@ -89,3 +92,26 @@ def test_visits_are_counted_without_storing_every_parsed_line(spark, scratch):
     assert "classified_log" not in vars(build)
     assert build.classified_log.count() == 3
     assert [r["no_visits"] for r in build.fact_webvisits.collect()] == [2]
+
+
+def test_code_that_judges_log_lines_is_short_enough_to_be_compiled(spark, scratch, capsys):
+    spark.createDataFrame([("a.log", 1, "x")], schemas.ACCESS_LOG).write.parquet(f"{scratch}/lines")
+    judge_lines(spark.read.parquet(f"{scratch}/lines")).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM interprets methods of more than 8,000 bytes for good.
+    assert sizes and max(sizes) < 8000
+
+
+def test_rows_of_a_first_load_are_written_once(spark, scratch, monkeypatch):
+    def copied(*_):
+        raise AssertionError("the rows were copied before they were written to their months")
+
+    monkeypatch.setattr("starloom.plans.months.materialize", copied)
+    days = [20250131, 20250201, 20250228, None]
+    visits = [(key, 1, "10.0.0.1", "ann", "agent", day, "device", 2) for key, day in enumerate(days, 1)]
+    names = "sk_webvisit, sk_customer, remote_host, username, user_agent, visit_date, device, no_visits".split(", ")
+    loaded = spark.createDataFrame(visits, names).select(FACT_WEBVISITS.columns)
+    folders, counts = store_load(spark, FACT_WEBVISITS, None, loaded, f"{scratch}/visits", "first")
+    assert counts == {0: (1, 0), 202501: (1, 0), 202502: (2, 0)}
+    assert {month: spark.read.parquet(folder).count() for month, folder in folders.items()} == {0: 1, 202501: 1, 202502: 2}
+    assert store_load(spark, FACT_WEBVISITS, None, loaded.where("false"), f"{scratch}/visits", "empty") == ({}, {})
